@@ -7,6 +7,7 @@ the input has been narrowed to the columns it needs.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
@@ -15,8 +16,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
 from pyspark.sql.functions import udtf
 
+# Tasks carry this module's helpers with them, so executors need not have the
+# package installed to run the predicates and generators defined here.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 class Contains:
     """A predicate carrying its own query: true when a text holds it literally."""
