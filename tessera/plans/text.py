@@ -98,7 +98,7 @@ SPLIT_AND_JOIN_SQL = f"SELECT array_to_string({UNDERSCORE_PIECES}, ',') AS value
 UNDERSCORE_TOKENS_SQL = f"SELECT unnest({UNDERSCORE_PIECES}) AS token FROM ad_click_lines"
 
 CHAR_JOIN_SQL = f"""
-SELECT array_to_string(list_transform(range(1, length(piece) + 1), i -> substring(piece, i, 1)), ',') AS value
+SELECT array_to_string(list_transform(range(1, length(piece) + 1), lambda i: substring(piece, i, 1)), ',') AS value
 FROM (SELECT unnest({UNDERSCORE_PIECES}) AS piece FROM ad_click_lines)
 """
 
