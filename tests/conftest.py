@@ -47,6 +47,7 @@ def spark():
         app_name="tessera-tests",
         conf={
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.maxMetadataStringLength": "10000",
             "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
             "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
