@@ -10,6 +10,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark import cloudpickle
-from pyspark.sql.functions import udtf
+from pyspark.sql.functions import arrow_udtf, udtf
 
 # Tasks carry this module's helpers with them, so executors need not have the
 # package installed to run the predicates and generators defined here.
@@ -89,6 +90,40 @@ def generate_with(df: DataFrame, generator: Callable[[str | None], Iterable[tupl
     return source.lateralJoin(Generate(F.col("value").outer())).drop("value")
 
 
+def arrow_single_space_tokens(values: pa.Array) -> pa.Table:
+    """(pos, token) rows for a whole Arrow batch of lines, by the single-space rule.
+
+    Vectorized with Arrow compute: trailing spaces are trimmed, lines split,
+    and lines that held only spaces give no rows; a null line gives none.
+    """
+    trimmed = pc.utf8_rtrim(values, characters=" ")
+    spaces_only = pc.and_(pc.equal(trimmed, ""), pc.not_equal(values, ""))
+    split = pc.split_pattern(trimmed, pattern=" ")
+    tokens = pc.list_flatten(split)
+    parents = pc.list_parent_indices(split)
+    starts = pc.cast(pc.take(split.offsets, parents), pa.int64())
+    pos = pc.subtract(pa.array(np.arange(len(tokens), dtype=np.int64)), starts)
+    keep = pc.invert(pc.fill_null(pc.take(spaces_only, parents), False))
+    return pa.table({"pos": pc.cast(pc.filter(pos, keep), pa.int32()), "token": pc.filter(tokens, keep)})
+
+
+def generate_batches_with(
+    df: DataFrame, generator: Callable[[pa.Array], pa.Table], schema: str, col: str = "value"
+) -> DataFrame:
+    """Rows a user generator makes from whole Arrow batches of one column.
+
+    The generator receives the column of a batch as an Arrow array and returns
+    an Arrow table of output rows, so the work is vectorized rather than per row.
+    """
+
+    @arrow_udtf(returnType=schema)
+    class GenerateBatches:
+        def eval(self, batch: pa.RecordBatch):
+            yield generator(batch.column(0))
+
+    return GenerateBatches(df.select(col).asTable())
+
+
 def map_partitions_arrow(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
     """Apply a function to every whole partition as a stream of Arrow batches."""
     return df.mapInArrow(fn, schema)

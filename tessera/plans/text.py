@@ -69,8 +69,8 @@ def custom_predicate(spark: SparkSession, tables_dir: str, query: str = DEFAULT_
 
 
 def custom_generator(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A user generator turning each line into (pos, token) rows."""
-    return custom.generate_with(_corpus(spark, tables_dir), custom.single_space_tokens, "pos int, token string")
+    """A user generator turning each line into (pos, token) rows, on whole Arrow batches."""
+    return custom.generate_batches_with(_corpus(spark, tables_dir), custom.arrow_single_space_tokens, "pos int, token string")
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:

@@ -50,9 +50,11 @@ def test_split_join_and_chars(spark):
 
 
 def test_generator_matches_builtin_positions(spark):
-    df = lines(spark, ["a  b", "", "   ", " x y "])
+    df = lines(spark, ["a  b", "", "   ", " x y ", None])
     user = sorted(tuple(r) for r in custom.generate_with(df, custom.single_space_tokens, "pos int, token string").collect())
     builtin = sorted(tuple(r) for r in text.positioned_tokens(df).collect())
+    batched = custom.generate_batches_with(df, custom.arrow_single_space_tokens, "pos int, token string")
+    assert sorted(tuple(r) for r in batched.collect()) == builtin
     assert user == builtin == sorted([(0, "a"), (1, ""), (2, "b"), (0, ""), (0, ""), (1, "x"), (2, "y")])
 
 
