@@ -73,8 +73,12 @@ def batch_offset_ranges(messages: DataFrame, seconds: int = 5) -> DataFrame:
 
 
 def progress_rows(ranges: DataFrame, group_id: str) -> DataFrame:
-    """Progress rows for ``group_id`` from interval ranges, batch ids in time order from 0."""
-    indexed = dense_index(ranges, "batch_start", "batch_id")
+    """Progress rows for ``group_id`` from interval ranges, batch ids in time order from 0.
+
+    Batches are numbered within each day (at most one per interval of the day)
+    and offset by the batches of earlier days.
+    """
+    indexed = dense_index(ranges, "batch_start", "batch_id", bucket=F.date_trunc("day", F.col("batch_start")))
     return indexed.select(
         F.lit(group_id).alias("group_id"), *PART_KEY, "batch_id", "from_offset", "until_offset"
     )

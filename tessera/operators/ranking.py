@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import checked_broadcast
 
 
-def dense_index(df: DataFrame, col: str, name: str) -> DataFrame:
+def dense_index(df: DataFrame, col: str, name: str, bucket: Column | None = None) -> DataFrame:
     """Adds ``name``: the zero-based rank of ``col`` among its distinct values.
 
-    The distinct values are range-partitioned and checkpointed, so each keeps
-    a fixed partition. They are numbered inside their partition, and each
-    partition is then offset by the count of all earlier partitions. Only one
-    row per partition is gathered, never the values themselves.
+    Distinct values are grouped into ordered buckets, numbered inside their
+    bucket, and each bucket is offset by the count of all earlier buckets, so
+    only one row per bucket is ever gathered. ``bucket`` is an expression of
+    ``col`` that preserves its order (for times, the day); without it the
+    values are range-partitioned and checkpointed, so each keeps a fixed
+    partition even if a stage is recomputed.
     """
-    keys = df.select(col).distinct().repartitionByRange(col)
-    keys = keys.withColumn("_part", F.spark_partition_id()).checkpoint()
+    keys = df.select(col).distinct()
+    if bucket is None:
+        keys = keys.repartitionByRange(col).withColumn("_part", F.spark_partition_id()).checkpoint()
+    else:
+        keys = keys.withColumn("_part", bucket)
     local = keys.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(col)) - 1)
     sizes = keys.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

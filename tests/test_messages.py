@@ -59,6 +59,8 @@ def test_dense_index_is_gapless(spark):
     df = spark.createDataFrame([(v,) for v in [5, 3, 3, 9, 100, 5, -1] * 3], "v long").repartition(4)
     got = {r.v: r.i for r in dense_index(df, "v", "i").collect()}
     assert got == {-1: 0, 3: 1, 5: 2, 9: 3, 100: 4}
+    by_tens = {r.v: r.i for r in dense_index(df, "v", "i", bucket=F.floor(F.col("v") / 10)).collect()}
+    assert by_tens == got
 
 
 def test_resume_reads_new_partitions_whole(spark):
@@ -107,4 +109,3 @@ def test_top_words_per_batch_skip_empty(spark):
     )
     got = [(r.rnk, r.word) for r in msg.top_words_per_batch(counts).orderBy("rnk").collect()]
     assert got == [(1, "a"), (2, "b"), (3, "c")]
-    assert F is not None
