@@ -104,3 +104,20 @@ def scan_report(scan: DataFrame, name: str = "count") -> DataFrame:
             "value"
         )
     )
+
+
+def version_conflicts(writes: DataFrame) -> DataFrame:
+    """Cells whose newest version was written with more than one distinct value.
+
+    Such ties are settled by the greatest value; this lists them for review:
+    row_key, family, qualifier, version, values (distinct values at that
+    version) and value (the one that wins). Partial aggregation keeps a hot
+    cell to one row per task.
+    """
+    newest = writes.groupBy(*CELL_KEY).agg(F.max("version").alias("version"))
+    at_newest = writes.join(newest, [*CELL_KEY, "version"], "left_semi")
+    return (
+        at_newest.groupBy(*CELL_KEY, "version")
+        .agg(F.count_distinct("value").alias("values"), F.max("value").alias("value"))
+        .where(F.col("values") > 1)
+    )

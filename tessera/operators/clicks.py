@@ -104,3 +104,17 @@ def counts_to_cells(counts: DataFrame, version: int, family: str = "ads") -> Dat
         F.col("clicks").cast("string").alias("value"),
         F.lit(version).cast("long").alias("version"),
     )
+
+
+def hourly_clicks(fields: DataFrame) -> DataFrame:
+    """Clicks per province and UTC hour of ts_ms: hour, province, clicks, ads.
+
+    Lines whose time is not an integer are left out. ``ads`` counts distinct ad
+    ids in the hour. Pairs are counted first, so hot ads combine map-side.
+    """
+    hour_ms = 3_600_000
+    timed = fields.where(F.col("ts_ms").isNotNull()).select(
+        F.timestamp_millis(F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(hour_ms))).alias("hour"), "province", "ad_id"
+    )
+    pairs = timed.groupBy("hour", "province", "ad_id").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy("hour", "province").agg(F.sum("n").alias("clicks"), F.count(F.lit(1)).alias("ads"))

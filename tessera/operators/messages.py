@@ -157,3 +157,20 @@ def audit_progress(progress: DataFrame) -> DataFrame:
 def relay_rows(messages: DataFrame, target_topic: str) -> DataFrame:
     """Messages readdressed to ``target_topic``, key and value byte for byte."""
     return messages.select("key", "value", F.lit(target_topic).alias("topic"))
+
+
+def retried_messages(messages: DataFrame) -> DataFrame:
+    """Messages repeating the key and value of the message just before them.
+
+    A producer retry writes the same key and value again at the next offset
+    of the same topic partition. Each message is joined to its predecessor by
+    (topic, partition, offset - 1): an equi-join spread over all offsets, so no
+    topic partition or hot key has to fit in one task. Null keys or values
+    match null. Columns: topic, partition, offset, key, value.
+    """
+    prev = messages.select(
+        *PART_KEY, (F.col("offset") + 1).alias("offset"), F.col("key").alias("prev_key"), F.col("value").alias("prev_value")
+    )
+    joined = messages.select(*MESSAGE_COLS).join(prev, [*PART_KEY, "offset"])
+    same = F.col("key").eqNullSafe(F.col("prev_key")) & F.col("value").eqNullSafe(F.col("prev_value"))
+    return joined.where(same).select(*MESSAGE_COLS)

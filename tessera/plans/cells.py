@@ -111,6 +111,11 @@ def person_records_to_cells(spark: SparkSession, tables_dir: str, version: int =
     return read_cells(spark, store).select("row_key", "family", "qualifier", "value")
 
 
+def cell_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells whose newest version carries several different values, with the winner."""
+    return cells.version_conflicts(_writes(spark, tables_dir))
+
+
 def scan_partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many partitions a scan of the write log has and the rows in each."""
     return layout.partition_profile(_writes(spark, tables_dir))
@@ -165,3 +170,12 @@ SELECT DISTINCT row_key, 'info' AS family, qualifier, value FROM (
   UNION ALL SELECT 'person_' || CAST(person_id AS VARCHAR), 'gender', gender FROM person_records
 ) WHERE value IS NOT NULL
 """
+
+CELL_VERSION_CONFLICTS_SQL = """
+WITH n AS (SELECT row_key, family, qualifier, max(version) AS version FROM cell_puts GROUP BY ALL)
+SELECT p.row_key, p.family, p.qualifier, p.version, CAST(count(DISTINCT p.value) AS BIGINT) AS "values",
+       max(p.value) AS value
+FROM cell_puts p JOIN n ON p.row_key = n.row_key AND p.family = n.family AND p.qualifier = n.qualifier
+                        AND p.version = n.version
+GROUP BY ALL HAVING count(DISTINCT p.value) > 1
+"""

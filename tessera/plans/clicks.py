@@ -51,6 +51,11 @@ def province_click_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clicks.province_totals(ad_clicks_per_province(spark, tables_dir))
 
 
+def hourly_province_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clicks and distinct ads per province and UTC hour: hour, province, clicks, ads."""
+    return clicks.hourly_clicks(clicks.click_fields(_lines(spark, tables_dir)))
+
+
 def click_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines with fewer than five tokens: value, tokens."""
     return clicks.short_lines(_lines(spark, tables_dir))
@@ -135,3 +140,10 @@ SELECT province AS row_key, 'ads' AS family, ad_id AS qualifier, CAST(clicks AS
        CAST(1 AS BIGINT) AS version
 FROM c
 """
+
+HOURLY_PROVINCE_CLICKS_SQL = f"""
+WITH f AS ({CLICK_LOG_FIELDS_SQL})
+SELECT make_timestamp((ts_ms - ts_ms % 3600000) * 1000) AS hour, province,
+       CAST(count(*) AS BIGINT) AS clicks, CAST(count(DISTINCT ad_id) AS BIGINT) AS ads
+FROM f WHERE ts_ms IS NOT NULL GROUP BY ALL
+"""

@@ -208,6 +208,11 @@ def relay_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipelines.read_relayed(spark, f"{root}/table")
 
 
+def retried_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages that repeat the key and value of the previous offset (producer retries)."""
+    return msg.retried_messages(_messages(spark, tables_dir))
+
+
 def message_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages with key and value decoded to text: topic, partition, offset, key, value."""
     return msg.text_messages(_messages(spark, tables_dir))
@@ -319,3 +324,10 @@ SELECT topic, "partition", "offset", key, value, "timestamp" FROM topic_messages
 MESSAGE_PROJECTION_SQL = """
 SELECT topic, "partition", "offset", decode(key) AS key, decode(value) AS value FROM topic_messages
 """
+
+RETRIED_MESSAGES_SQL = """
+SELECT m.topic, m."partition", m."offset", m.key, m.value
+FROM topic_messages m JOIN topic_messages p
+  ON m.topic = p.topic AND m."partition" = p."partition" AND m."offset" = p."offset" + 1
+WHERE m.key IS NOT DISTINCT FROM p.key AND m.value IS NOT DISTINCT FROM p.value
+"""

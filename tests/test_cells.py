@@ -86,3 +86,17 @@ def test_records_to_cells_skip_nulls(spark):
 def test_scan_report_format(spark):
     scan = spark.createDataFrame([("meter_part7", "12"), ("meter_part8", None)], "row_key string, count string")
     assert [r.value for r in cells.scan_report(scan).collect()] == ["rowKey:meter_part7,count:12", "rowKey:meter_part8,count:null"]
+
+
+def test_version_conflicts_only_at_newest_version(spark):
+    rows = [
+        ("k", "info", "count", "1", 2),
+        ("k", "info", "count", "2", 2),
+        ("k", "info", "count", "2", 2),
+        ("j", "info", "count", "a", 1),
+        ("j", "info", "count", "b", 1),
+        ("j", "info", "count", "c", 3),
+    ]
+    df = spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string, version long")
+    got = [(r.row_key, r.version, r["values"], r.value) for r in cells.version_conflicts(df).collect()]
+    assert got == [("k", 2, 2, "2")]

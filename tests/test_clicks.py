@@ -90,3 +90,9 @@ def test_counts_to_cells_needs_positive_version(spark, sample):
         clicks.counts_to_cells(counts, 0)
     cell = clicks.counts_to_cells(counts, 3).where("row_key = 'p1' AND qualifier = 'a'").first()
     assert (cell.family, cell.value, cell.version) == ("ads", "3", 3)
+
+
+def test_hourly_clicks(spark):
+    rows = log(spark, [line("p", "a", ts="3600000"), line("p", "b", ts="7199999"), line("p", "a", ts="7200000"), line("p", "a", ts="x")])
+    got = sorted((r.hour.hour, r.clicks, r.ads) for r in clicks.hourly_clicks(clicks.click_fields(rows)).collect())
+    assert got == [(1, 2, 2), (2, 1, 1)]

@@ -109,3 +109,20 @@ def test_top_words_per_batch_skip_empty(spark):
     )
     got = [(r.rnk, r.word) for r in msg.top_words_per_batch(counts).orderBy("rnk").collect()]
     assert got == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_retried_messages_need_the_previous_offset(spark):
+    m = messages_df(
+        spark,
+        [
+            message("s", 0, 0, "x", 0),
+            message("s", 0, 1, "x", 0),
+            message("s", 0, 3, "x", 0),
+            message("s", 1, 1, "x", 0),
+            (None, None, "s", 2, 0, T0, 0),
+            (None, None, "s", 2, 1, T0, 0),
+            message("s", 2, 2, "y", 0),
+        ],
+    )
+    got = sorted((r.partition, r.offset) for r in msg.retried_messages(m).collect())
+    assert got == [(0, 1), (2, 1)]
