@@ -138,3 +138,27 @@ def names_with_tag_in_partition(tag: str) -> Callable[[Iterator[pa.RecordBatch]]
             yield pa.RecordBatch.from_arrays([batch.column("name").filter(hit)], names=["name"])
 
     return run
+
+
+def deliver_in_batches(df: DataFrame, send: Callable[[list[tuple]], None], batch_size: int) -> None:
+    """Hand every row to ``send`` in requests of at most ``batch_size`` rows.
+
+    Each partition streams its rows and calls ``send`` once per full batch and
+    once for the remainder, so a store without a Spark connector receives
+    bounded requests rather than one per row. A retried task sends its
+    partition again, so ``send`` must be idempotent (for example an upsert).
+    """
+    if batch_size <= 0:
+        raise ValueError("batch_size must be positive")
+
+    def run(rows) -> None:
+        batch: list[tuple] = []
+        for row in rows:
+            batch.append(tuple(row))
+            if len(batch) == batch_size:
+                send(batch)
+                batch = []
+        if batch:
+            send(batch)
+
+    df.foreachPartition(run)

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import checked_broadcast
+from tessera.session import ensure_checkpoint_dir
 
 
 def dense_index(df: DataFrame, col: str, name: str, bucket: Column | None = None) -> DataFrame:
@@ -20,6 +21,7 @@ def dense_index(df: DataFrame, col: str, name: str, bucket: Column | None = None
     """
     keys = df.select(col).distinct()
     if bucket is None:
+        ensure_checkpoint_dir(df.sparkSession)
         keys = keys.repartitionByRange(col).withColumn("_part", F.spark_partition_id()).checkpoint()
     else:
         keys = keys.withColumn("_part", bucket)

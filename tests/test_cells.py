@@ -100,3 +100,21 @@ def test_version_conflicts_only_at_newest_version(spark):
     df = spark.createDataFrame(rows, "row_key string, family string, qualifier string, value string, version long")
     got = [(r.row_key, r.version, r["values"], r.value) for r in cells.version_conflicts(df).collect()]
     assert got == [("k", 2, 2, "2")]
+
+
+def test_batched_delivery_bounds_requests(spark, scratch_dir):
+    import os
+    import uuid
+
+    from tessera.operators.custom import deliver_in_batches
+
+    target = scratch_dir
+
+    def send(batch):
+        # Each request lands as one file, so the test can count and size them.
+        with open(os.path.join(target, uuid.uuid4().hex), "w") as out:
+            out.write("\n".join(r[0] for r in batch))
+
+    deliver_in_batches(writers(spark).select("row_key").repartition(2), send, 7)
+    sizes = [len(open(os.path.join(target, f)).read().split("\n")) for f in os.listdir(target)]
+    assert sum(sizes) == 40 and max(sizes) <= 7
