@@ -38,6 +38,18 @@ def test_overflowing_sum_fails(spark):
     big = str(2**63 - 1)
     with pytest.raises(Exception, match="(?i)overflow"):
         validation.valid_sum_and_rejects(tokens(spark, [big, big])).collect()
+    with pytest.raises(Exception, match="(?i)overflow"):
+        validation.valid_sum_and_rejects(tokens(spark, [str(-(2**63)), "-1"])).collect()
+
+
+def test_sum_is_exact_whatever_the_partial_order(spark):
+    half = str(2**62)
+    values = [half, half, "-" + half, half, "-" + half, "-" + half, "5"]
+    for parts in (1, 3, 7):
+        row = validation.valid_sum_and_rejects(tokens(spark, values, parts)).first()
+        assert row.valid_sum == 5
+    edge = validation.valid_sum_and_rejects(tokens(spark, [str(2**63 - 1), "0"])).first()
+    assert edge.valid_sum == 2**63 - 1
 
 
 def test_reject_counts_keep_null_and_exact_text(spark):
