@@ -4,14 +4,17 @@ byte decoding and time bucketing. All of them stay inside the JVM."""
 from tessera.functions.bytes import utf8_text
 from tessera.functions.numbers import SIGNED_DECIMAL, is_signed_long, parse_signed_long
 from tessera.functions.time import interval_start
-from tessera.functions.tokens import join_chars, split_single
+from tessera.functions.tokens import join_chars, nth_of_trimmed, nth_token, split_single, token_count
 
 __all__ = [
     "SIGNED_DECIMAL",
     "interval_start",
     "is_signed_long",
     "join_chars",
+    "nth_of_trimmed",
+    "nth_token",
     "parse_signed_long",
     "split_single",
+    "token_count",
     "utf8_text",
 ]

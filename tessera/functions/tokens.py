@@ -45,3 +45,35 @@ def split_single(col: Column | str, sep: str = " ") -> Column:
 def join_chars(col: Column | str, sep: str = ",") -> Column:
     """The characters (Unicode code points) of ``col`` joined with ``sep``."""
     return F.array_join(F.split(_col(col), "", -1), sep)
+
+
+def separator_count(trimmed: Column, sep: str = " ") -> Column:
+    """How many times ``sep`` occurs in ``trimmed``."""
+    return F.length(trimmed) - F.length(F.replace(trimmed, F.lit(sep), F.lit("")))
+
+
+def token_count(col: Column | str, sep: str = " ") -> Column:
+    """The number of tokens ``split_single`` gives, without building the array."""
+    c = _col(col)
+    trimmed = F.rtrim(c, F.lit(sep))
+    return (
+        F.when(c == "", F.lit(1))
+        .when(trimmed == "", F.lit(0))
+        .otherwise(separator_count(trimmed, sep) + 1)
+        .cast("int")
+    )
+
+
+def nth_of_trimmed(trimmed: Column, n: int, sep: str = " ") -> Column:
+    """Token ``n`` (zero-based) of a value whose trailing separators are already trimmed.
+
+    Only meaningful when the value has more than ``n`` tokens; two byte-level
+    searches replace splitting the whole line.
+    """
+    return F.substring_index(F.substring_index(trimmed, sep, n + 1), sep, -1)
+
+
+def nth_token(col: Column | str, n: int, sep: str = " ") -> Column:
+    """Token ``n`` (zero-based) of ``split_single(col, sep)``, null when there are fewer."""
+    c = _col(col)
+    return F.when(token_count(c, sep) > n, nth_of_trimmed(F.rtrim(c, F.lit(sep)), n, sep))

@@ -11,18 +11,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import parse_signed_long, split_single
+from tessera.functions import nth_of_trimmed, parse_signed_long, token_count
 
 MIN_FIELDS = 5
 FIELD_NAMES = ("ts_ms", "province", "city", "user_id", "ad_id")
 
 
-def _tokens(strict: bool) -> Column:
-    tokens = split_single(F.col("value"), " ")
-    if not strict:
-        return tokens
-    message = F.concat(F.lit("short click log line, fewer than five fields: "), F.col("value"))
-    return F.when(F.size(tokens) < MIN_FIELDS, F.raise_error(message)).otherwise(tokens)
+def _staged(lines: DataFrame, strict: bool) -> DataFrame:
+    """Each line's trailing-space-trimmed text ``t`` and token count ``n``."""
+    n = token_count(F.col("value"), " ")
+    if strict:
+        message = F.concat(F.lit("short click log line, fewer than five fields: "), F.col("value"))
+        n = F.when(n < MIN_FIELDS, F.raise_error(message).cast("int")).otherwise(n)
+    return lines.select(F.rtrim(F.col("value"), F.lit(" ")).alias("t"), n.alias("n"))
 
 
 def click_fields(lines: DataFrame, strict: bool = False, report: Observation | None = None) -> DataFrame:
@@ -30,27 +31,26 @@ def click_fields(lines: DataFrame, strict: bool = False, report: Observation | N
 
     Short lines are dropped; with ``strict`` the first one fails the job. When
     ``report`` is given it receives ``lines`` and ``short_lines`` counted in the
-    same pass over the input.
+    same pass over the input. Fields are cut out of the line directly instead
+    of splitting it into an array.
     """
-    tok = lines.select(_tokens(strict).alias("t"))
+    staged = _staged(lines, strict)
     if report is not None:
-        tok = tok.observe(
+        staged = staged.observe(
             report,
             F.count(F.lit(1)).alias("lines"),
-            F.count_if(F.size("t") < MIN_FIELDS).alias("short_lines"),
+            F.count_if(F.col("n") < MIN_FIELDS).alias("short_lines"),
         )
-    return tok.where(F.size("t") >= MIN_FIELDS).select(
-        parse_signed_long(F.get("t", 0)).alias("ts_ms"),
-        *[F.get("t", i).alias(name) for i, name in enumerate(FIELD_NAMES) if i > 0],
+    t = F.col("t")
+    return staged.where(F.col("n") >= MIN_FIELDS).select(
+        parse_signed_long(nth_of_trimmed(t, 0)).alias("ts_ms"),
+        *[nth_of_trimmed(t, i).alias(name) for i, name in enumerate(FIELD_NAMES) if i > 0],
     )
 
 
 def short_lines(lines: DataFrame) -> DataFrame:
     """Lines with fewer than five tokens: value as stored and its token count."""
-    return (
-        lines.select("value", F.size(split_single(F.col("value"), " ")).cast("int").alias("tokens"))
-        .where(F.col("tokens") < MIN_FIELDS)
-    )
+    return lines.select("value", token_count(F.col("value"), " ").alias("tokens")).where(F.col("tokens") < MIN_FIELDS)
 
 
 def pair_counts(fields: DataFrame) -> DataFrame:

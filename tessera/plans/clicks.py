@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions import parse_signed_long, split_single
+from tessera.functions import nth_of_trimmed, parse_signed_long, token_count
 from tessera.operators import clicks
 from tessera.plans.sql import SPACE_TOKENS
 from tessera.session import work_dir
@@ -66,14 +66,15 @@ def write_parsed_log(lines: DataFrame, out: str) -> None:
 
     One pass over the input produces both folders of a single table.
     """
-    tok = lines.select("value", split_single(F.col("value"), " ").alias("t"))
-    ok = F.size("t") >= clicks.MIN_FIELDS
+    tok = lines.select("value", F.rtrim(F.col("value"), F.lit(" ")).alias("t"), token_count(F.col("value")).alias("n"))
+    ok = F.col("n") >= clicks.MIN_FIELDS
+    t = F.col("t")
     parsed = tok.select(
         F.when(ok, F.lit("fields")).otherwise(F.lit("rejects")).alias("kind"),
-        F.when(ok, parse_signed_long(F.get("t", 0))).alias("ts_ms"),
-        *[F.when(ok, F.get("t", i)).alias(n) for i, n in enumerate(clicks.FIELD_NAMES) if i > 0],
+        F.when(ok, parse_signed_long(nth_of_trimmed(t, 0))).alias("ts_ms"),
+        *[F.when(ok, nth_of_trimmed(t, i)).alias(n) for i, n in enumerate(clicks.FIELD_NAMES) if i > 0],
         F.when(~ok, F.col("value")).alias("value"),
-        F.when(~ok, F.size("t")).cast("int").alias("tokens"),
+        F.when(~ok, F.col("n")).alias("tokens"),
     )
     parsed.write.mode("overwrite").partitionBy("kind").parquet(out)
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tessera.functions import join_chars, split_single
+from tessera.functions import join_chars, nth_token, split_single, token_count
 from tessera.operators.custom import single_space_tokens
 
 
@@ -59,6 +59,17 @@ def test_matches_python_rule(spark, texts):
     assert [list(tok for _, tok in single_space_tokens(t)) for t in texts] == [jvm_rule(t, " ") for t in texts]
 
 
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(alphabet=" ab\t_é", max_size=9), min_size=1, max_size=20))
+def test_count_and_nth_agree_with_split(spark, texts):
+    df = spark.createDataFrame([(t,) for t in texts], "value string")
+    cols = [token_count("value").alias("n")] + [nth_token("value", i).alias(f"t{i}") for i in range(5)]
+    for row, t in zip(df.select(*cols).collect(), texts):
+        tokens = jvm_rule(t, " ")
+        assert row.n == len(tokens)
+        assert [row[f"t{i}"] for i in range(5)] == [tokens[i] if i < len(tokens) else None for i in range(5)]
+
+
 def test_join_chars_uses_code_points(spark):
     df = spark.createDataFrame([("ab",), ("",), ("a😀é",)], "value string")
     assert [r.j for r in df.select(join_chars("value").alias("j")).collect()] == ["a,b", "", "a,😀,é"]
