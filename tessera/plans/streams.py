@@ -331,3 +331,12 @@ FROM topic_messages m JOIN topic_messages p
   ON m.topic = p.topic AND m."partition" = p."partition" AND m."offset" = p."offset" + 1
 WHERE m.key IS NOT DISTINCT FROM p.key AND m.value IS NOT DISTINCT FROM p.value
 """
+
+STREAM_CONSOLE_PREVIEW_SQL = f"""
+WITH c AS (SELECT 'socket_lines' AS source, * FROM ({SOCKET_WORD_COUNT_SQL})
+           UNION ALL SELECT 'topic_messages' AS source, * FROM ({TOPIC_WORD_COUNT_SQL}))
+SELECT source, batch_start,
+       CAST(row_number() OVER (PARTITION BY source, batch_start ORDER BY count DESC, word) AS INTEGER) AS rnk,
+       word, count
+FROM c QUALIFY rnk <= 10
+"""

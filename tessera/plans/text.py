@@ -8,7 +8,7 @@ from tessera.operators import custom, text
 from tessera.plans.sql import SPACE_TOKENS, UNDERSCORE_PIECES
 from tessera.session import work_dir
 from tessera.sinks.text import pair_lines, read_lines_back, write_lines
-from tessera.sources.files import read_table
+from tessera.sources.files import read_lines, read_table
 
 CORPUS = "text_lines"
 CLICK_LOG = "ad_click_lines"
@@ -30,8 +30,6 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_word_count(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text") -> None:
     """Count the words of the lines at ``input_path`` and write them to ``output_path``."""
-    from tessera.sources.files import read_lines
-
     counts = text.word_counts(read_lines(spark, input_path, fmt))
     counts.write.mode("overwrite").parquet(output_path)
 

@@ -118,3 +118,13 @@ def test_batched_delivery_bounds_requests(spark, scratch_dir):
     deliver_in_batches(writers(spark).select("row_key").repartition(2), send, 7)
     sizes = [len(open(os.path.join(target, f)).read().split("\n")) for f in os.listdir(target)]
     assert sum(sizes) == 40 and max(sizes) <= 7
+
+
+def test_partition_profile_accounts_for_every_row(spark, sf001):
+    from tessera.operators.layout import partition_profile
+
+    df = spark.read.parquet(f"{sf001}/cell_puts.parquet").repartition(5)
+    rows = partition_profile(df).collect()
+    assert sum(r.rows for r in rows) == df.count()
+    assert {r.partitions for r in rows} == {5}
+    assert all(0 <= r.partition < 5 for r in rows)
