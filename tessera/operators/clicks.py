@@ -8,7 +8,7 @@ tokens cannot be parsed: it is set aside, or fails the job in strict mode.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import nth_of_trimmed, parse_signed_long, token_count
