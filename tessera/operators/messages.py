@@ -174,3 +174,66 @@ def retried_messages(messages: DataFrame) -> DataFrame:
     joined = messages.select(*MESSAGE_COLS).join(prev, [*PART_KEY, "offset"])
     same = F.col("key").eqNullSafe(F.col("prev_key")) & F.col("value").eqNullSafe(F.col("prev_value"))
     return joined.where(same).select(*MESSAGE_COLS)
+
+
+def hot_keys(messages: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` keys with the most messages in each topic: topic, rnk, key, messages.
+
+    Keys are decoded as UTF-8 text; null keys are left out; ties go to the
+    smaller key. Counts combine map-side, so a hot key moves as one row per task.
+    """
+    counts = (
+        messages.where(F.col("key").isNotNull())
+        .groupBy("topic", "key")
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+    order = Window.partitionBy("topic").orderBy(F.desc("messages"), F.asc("key"))
+    return (
+        counts.withColumn("rnk", F.row_number().over(order))
+        .where(F.col("rnk") <= k)
+        .select("topic", F.col("rnk").cast("int").alias("rnk"), utf8_text("key").alias("key"), "messages")
+    )
+
+
+LATENESS_BLOCK = 4096
+
+
+def late_messages(messages: DataFrame, block: int = LATENESS_BLOCK) -> DataFrame:
+    """Messages stamped earlier than some message at a lower offset of their partition.
+
+    Columns: topic, partition, offset, timestamp, lateness_ms (how far the
+    newest earlier timestamp is ahead, whole milliseconds). The running
+    maximum is computed in offset blocks: a window over each block, plus the
+    maximum of all earlier blocks, so no window ever spans a whole partition.
+    """
+    blocked = messages.select(*PART_KEY, "offset", "timestamp", F.floor(F.col("offset") / block).alias("_block"))
+    within = Window.partitionBy(*PART_KEY, "_block").orderBy("offset").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_blocks = Window.partitionBy(*PART_KEY).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    block_max = blocked.groupBy(*PART_KEY, "_block").agg(F.max("timestamp").alias("_block_max"))
+    prior = block_max.select(*PART_KEY, "_block", F.max("_block_max").over(earlier_blocks).alias("_prior"))
+    running = blocked.withColumn("_within", F.max("timestamp").over(within)).join(prior, [*PART_KEY, "_block"])
+    newest_before = F.greatest(F.col("_within"), F.col("_prior"))
+    micros = F.unix_micros(newest_before) - F.unix_micros(F.col("timestamp"))
+    return running.where(F.col("timestamp") < newest_before).select(
+        *PART_KEY, "offset", "timestamp", F.floor(micros / 1000).cast("long").alias("lateness_ms")
+    )
+
+
+def unsaved_partitions(progress: DataFrame, messages: DataFrame) -> DataFrame:
+    """Partitions of a group's topics that hold messages but have no saved progress.
+
+    One row per group, topic and such partition: messages, first_offset and
+    log_end of the partition. A resume reads these from their beginning.
+    """
+    groups = progress.select("group_id", "topic").distinct()
+    saved = progress.select("group_id", *PART_KEY).distinct()
+    parts = messages.groupBy(*PART_KEY).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.min("offset").alias("first_offset"),
+        (F.max("offset") + 1).alias("log_end"),
+    )
+    return (
+        groups.join(parts, "topic")
+        .join(saved, ["group_id", *PART_KEY], "left_anti")
+        .select("group_id", *PART_KEY, "messages", "first_offset", "log_end")
+    )

@@ -213,6 +213,21 @@ def retried_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.retried_messages(_messages(spark, tables_dir))
 
 
+def hot_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten keys with the most messages in each topic: topic, rnk, key, messages."""
+    return msg.hot_keys(_messages(spark, tables_dir), 10)
+
+
+def late_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Messages stamped earlier than an earlier offset of their partition, with lateness_ms."""
+    return msg.late_messages(_messages(spark, tables_dir))
+
+
+def unsaved_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partitions of each group's topics with messages but no saved progress."""
+    return msg.unsaved_partitions(_progress(spark, tables_dir), _messages(spark, tables_dir))
+
+
 def message_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages with key and value decoded to text: topic, partition, offset, key, value."""
     return msg.text_messages(_messages(spark, tables_dir))
@@ -340,3 +355,29 @@ SELECT source, batch_start,
        word, count
 FROM c QUALIFY rnk <= 10
 """
+
+HOT_KEYS_SQL = """
+SELECT topic, CAST(row_number() OVER (PARTITION BY topic ORDER BY count(*) DESC, key) AS INTEGER) AS rnk,
+       decode(key) AS key, CAST(count(*) AS BIGINT) AS messages
+FROM topic_messages WHERE key IS NOT NULL GROUP BY topic, key QUALIFY rnk <= 10
+"""
+
+LATE_MESSAGES_SQL = """
+WITH w AS (SELECT topic, "partition", "offset", "timestamp",
+                  max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+           FROM topic_messages)
+SELECT topic, "partition", "offset", "timestamp",
+       CAST(floor((epoch_us(newest_before) - epoch_us("timestamp")) / 1000) AS BIGINT) AS lateness_ms
+FROM w WHERE "timestamp" < newest_before
+"""
+
+UNSAVED_PARTITIONS_SQL = """
+WITH g AS (SELECT DISTINCT group_id, topic FROM consumer_offsets),
+s AS (SELECT DISTINCT group_id, topic, "partition" FROM consumer_offsets),
+m AS (SELECT topic, "partition", CAST(count(*) AS BIGINT) AS messages, min("offset") AS first_offset,
+             max("offset") + 1 AS log_end FROM topic_messages GROUP BY ALL)
+SELECT g.group_id, m.topic, m."partition", m.messages, m.first_offset, m.log_end
+FROM g JOIN m ON g.topic = m.topic
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.group_id = g.group_id AND s.topic = m.topic AND s."partition" = m."partition")
+"""

@@ -126,3 +126,25 @@ def test_retried_messages_need_the_previous_offset(spark):
     )
     got = sorted((r.partition, r.offset) for r in msg.retried_messages(m).collect())
     assert got == [(0, 1), (2, 1)]
+
+
+def test_late_messages_across_blocks(spark):
+    stamps = [0, 10, 5, 20, 3, 30, 29, 40]
+    m = messages_df(spark, [message("s", 0, o, "x", s) for o, s in enumerate(stamps)])
+    expected = [(2, 5000), (4, 17000), (6, 1000)]
+    for block in (2, 3, 100):
+        got = sorted((r.offset, r.lateness_ms) for r in msg.late_messages(m, block).collect())
+        assert got == expected
+
+
+def test_hot_keys_and_unsaved_partitions(spark):
+    m = messages_df(
+        spark,
+        [message("s", 0, o, "x", 0, key=b"hot") for o in range(5)]
+        + [message("s", 1, 0, "x", 0, key=b"b"), message("s", 1, 1, "x", 0, key=b"a"), message("s", 2, 7, "x", 0, key=None)],
+    )
+    top = [(r.rnk, r.key, r.messages) for r in msg.hot_keys(m, 2).orderBy("rnk").collect()]
+    assert top == [(1, "hot", 5), (2, "a", 1)]
+    saved = progress_df(spark, [("g", "s", 0, 0, 0, 3, T0), ("h", "t", 0, 0, 0, 1, T0)])
+    got = sorted(tuple(r) for r in msg.unsaved_partitions(saved, m).collect())
+    assert got == [("g", "s", 1, 2, 0, 2), ("g", "s", 2, 1, 7, 8)]
