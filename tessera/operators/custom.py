@@ -84,8 +84,6 @@ def generate_with(df: DataFrame, generator: Callable[[str | None], Iterable[tupl
         def eval(self, value: str | None):
             yield from generator(value)
 
-    name = f"tessera_generate_{abs(hash(generator))}"
-    df.sparkSession.udtf.register(name, Generate)
     source = df.select(F.col(col).alias("value"))
     return source.lateralJoin(Generate(F.col("value").outer())).drop("value")
 
