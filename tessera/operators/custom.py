@@ -122,11 +122,6 @@ def generate_batches_with(
     return GenerateBatches(df.select(col).asTable())
 
 
-def map_partitions_arrow(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """Apply a function to every whole partition as a stream of Arrow batches."""
-    return df.mapInArrow(fn, schema)
-
-
 def names_with_tag_in_partition(tag: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A partition function keeping the names whose gender equals ``tag`` exactly."""
 

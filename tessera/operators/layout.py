@@ -6,11 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread(df: DataFrame, n: int) -> DataFrame:
-    """``df`` spread round-robin over exactly ``n`` partitions."""
-    return df.repartition(n)
-
-
 def spread_totals(spread_df: DataFrame, col: str = "value") -> DataFrame:
     """partitions, lines and distinct_lines of a spread data set, to confirm nothing was lost."""
     n = spread_df.rdd.getNumPartitions()
@@ -34,11 +29,3 @@ def partition_profile(df: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("partitions", F.lit(n).cast("int"))
     )
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the session's checkpoint folder and continue from the copy.
-
-    Later use reads the checkpoint instead of recomputing from the source.
-    """
-    return df.checkpoint(eager=True)

@@ -11,8 +11,11 @@ CLICK_LOG = "ad_click_lines"
 
 
 def repartition_totals(spark: SparkSession, tables_dir: str, n: int = 200) -> DataFrame:
-    """The click log spread over ``n`` partitions: partitions, lines, distinct_lines."""
-    spread = layout.spread(read_table(spark, tables_dir, CLICK_LOG).select("value"), n)
+    """The click log spread round-robin over ``n`` partitions: partitions, lines, distinct_lines.
+
+    Round-robin keeps partitions even however often one line repeats.
+    """
+    spread = read_table(spark, tables_dir, CLICK_LOG).select("value").repartition(n)
     return layout.spread_totals(spread)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import layout, validation
+from tessera.operators import validation
 from tessera.session import ensure_checkpoint_dir, work_dir
 from tessera.sources.files import read_table
 
@@ -28,7 +28,9 @@ def token_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 def checkpointed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count per distinct value, materialized in the checkpoint folder: value, count."""
     ensure_checkpoint_dir(spark)
-    return layout.materialize(validation.value_counts(read_table(spark, tables_dir, TOKENS)))
+    counts = validation.value_counts(read_table(spark, tables_dir, TOKENS))
+    # A reliable checkpoint: later use reads the written copy, not the source.
+    return counts.checkpoint(eager=True)
 
 
 def observe_age_total(records: DataFrame) -> tuple[DataFrame, Observation]:
