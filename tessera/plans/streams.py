@@ -1,9 +1,11 @@
 """Stream and consumer-progress jobs over topic messages, received lines and saved offsets.
 
-Batch answers come from the message table directly: a stream batch is the
-epoch-aligned interval of the message (or arrival) timestamp. The jobs whose
-work is the streaming itself (relay, count and relay) run a real Structured
-Streaming query over the table's files and return what it wrote.
+A stream batch is the epoch-aligned interval of the message (or arrival)
+timestamp, so batch answers can come from the message table directly. The jobs
+whose work is the streaming itself (socket and topic word counts with their
+console preview, count and relay, the exactly-once copy) run a real
+checkpointed Structured Streaming query over the table's files and return what
+it wrote; the live socket and Kafka forms are in ``tessera.streaming.jobs``.
 """
 
 from __future__ import annotations
@@ -123,17 +125,48 @@ def offset_range_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ word counts
 
 
-def socket_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts per 3-second arrival batch of the socket lines."""
+def _socket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = read_table(spark, tables_dir, SOCKET)
     return msg.line_word_counts(lines, "received_at", SOCKET_SECONDS)
 
 
-def topic_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts per 5-second batch of topic pageviews."""
+def _topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.batch_word_counts(_topic(spark, tables_dir, [WORD_TOPIC]), TOPIC_SECONDS)
 
 
+def socket_word_count(spark: SparkSession, tables_dir: str, preview_rows: int = 10) -> DataFrame:
+    """Word counts per 3-second arrival batch of the socket lines, run as a stream.
+
+    The received lines are replayed through a checkpointed stream; each
+    micro-batch's counts are written and their first rows printed, and the
+    written counts are returned merged per batch_start and word.
+    """
+    root = work_dir(spark, "socket_word_count")
+    folder, name = table_path(tables_dir, SOCKET).rsplit("/", 1)
+    query = pipelines.start_word_count(
+        line_table_stream(spark, folder, glob=name), f"{root}/counts", f"{root}/checkpoint",
+        count=lambda b: pipelines.line_counts(b, SOCKET_SECONDS), preview_rows=preview_rows,
+    )
+    pipelines.run_to_end(query)
+    return pipelines.read_counts(spark, f"{root}/counts")
+
+
+def topic_word_count(spark: SparkSession, tables_dir: str, preview_rows: int = 10) -> DataFrame:
+    """Word counts per 5-second batch of topic pageviews, run as a stream.
+
+    The messages are replayed through a checkpointed stream from the earliest
+    offset; each micro-batch's counts are written and their first rows printed.
+    """
+    root = work_dir(spark, "topic_word_count")
+    stream = _message_stream(spark, tables_dir).where(F.col("topic") == WORD_TOPIC)
+    query = pipelines.start_word_count(
+        stream, f"{root}/counts", f"{root}/checkpoint",
+        count=lambda b: pipelines.message_counts(b, TOPIC_SECONDS), preview_rows=preview_rows,
+    )
+    pipelines.run_to_end(query)
+    return pipelines.read_counts(spark, f"{root}/counts")
+
+
 def multi_topic_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per 5-second batch and topic over three topics."""
     return msg.batch_word_counts(_topic(spark, tables_dir, TOPICS), TOPIC_SECONDS, by_topic=True)
@@ -141,7 +174,7 @@ def multi_topic_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_words_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The three most frequent non-empty words of each pageviews batch."""
-    return msg.top_words_per_batch(topic_word_count(spark, tables_dir), 3)
+    return msg.top_words_per_batch(_topic_counts(spark, tables_dir), 3)
 
 
 def stream_console_preview(spark: SparkSession, tables_dir: str, rows: int = 10) -> DataFrame:
@@ -150,26 +183,14 @@ def stream_console_preview(spark: SparkSession, tables_dir: str, rows: int = 10)
     Both streams are previewed: socket lines by 3-second arrival batch and
     pageviews messages by 5-second batch. Counts order each batch's preview.
     """
-    socket = socket_word_count(spark, tables_dir).withColumn("source", F.lit(SOCKET))
-    topic = topic_word_count(spark, tables_dir).withColumn("source", F.lit(MESSAGES))
+    socket = _socket_counts(spark, tables_dir).withColumn("source", F.lit(SOCKET))
+    topic = _topic_counts(spark, tables_dir).withColumn("source", F.lit(MESSAGES))
     both = socket.unionByName(topic)
     order = Window.partitionBy("source", "batch_start").orderBy(F.desc("count"), F.asc("word"))
     ranked = both.withColumn("rnk", F.row_number().over(order)).where(F.col("rnk") <= rows)
     return ranked.select("source", "batch_start", F.col("rnk").cast("int").alias("rnk"), "word", "count")
 
 
-def run_socket_preview(spark: SparkSession, tables_dir: str, rows: int = 10) -> DataFrame:
-    """Replay the socket lines as a stream, printing each batch's first ``rows`` counts."""
-    root = work_dir(spark, "socket_preview")
-    folder, name = table_path(tables_dir, SOCKET).rsplit("/", 1)
-    query = pipelines.start_word_count(
-        line_table_stream(spark, folder, glob=name), f"{root}/counts", f"{root}/checkpoint",
-        count=pipelines.line_counts, preview_rows=rows,
-    )
-    pipelines.run_to_end(query)
-    return pipelines.read_counts(spark, f"{root}/counts")
-
-
 # ------------------------------------------------------------------ relays
 
 
