@@ -111,13 +111,14 @@ def version_conflicts(writes: DataFrame) -> DataFrame:
 
     Such ties are settled by the greatest value; this lists them for review:
     row_key, family, qualifier, version, values (distinct values at that
-    version) and value (the one that wins). Partial aggregation keeps a hot
-    cell to one row per task.
+    version) and value (the one that wins). Two aggregations and no join:
+    values are first counted per (cell, version), which collapses replayed
+    writes inside each task, then the newest version of each cell is kept.
     """
-    newest = writes.groupBy(*CELL_KEY).agg(F.max("version").alias("version"))
-    at_newest = writes.join(newest, [*CELL_KEY, "version"], "left_semi")
-    return (
-        at_newest.groupBy(*CELL_KEY, "version")
-        .agg(F.count_distinct("value").alias("values"), F.max("value").alias("value"))
-        .where(F.col("values") > 1)
+    per_version = writes.groupBy(*CELL_KEY, "version").agg(
+        F.count_distinct("value").alias("values"), F.max("value").alias("value")
+    )
+    newest = per_version.groupBy(*CELL_KEY).agg(F.max(F.struct("version", "values", "value")).alias("w"))
+    return newest.where(F.col("w.values") > 1).select(
+        *CELL_KEY, F.col("w.version").alias("version"), F.col("w.values").alias("values"), F.col("w.value").alias("value")
     )
