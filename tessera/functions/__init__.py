@@ -1,7 +1,7 @@
 """Column expressions shared by the jobs: tokenizing, number validation,
 byte decoding and time bucketing. All of them stay inside the JVM."""
 
-from tessera.functions.bytes import utf8_text
+from tessera.functions.bytes import utf8_bytes, utf8_text
 from tessera.functions.numbers import SIGNED_DECIMAL, is_signed_long, parse_signed_long
 from tessera.functions.time import interval_start
 from tessera.functions.tokens import join_chars, nth_of_trimmed, nth_token, split_single, token_count
@@ -16,5 +16,6 @@ __all__ = [
     "parse_signed_long",
     "split_single",
     "token_count",
+    "utf8_bytes",
     "utf8_text",
 ]

@@ -148,3 +148,12 @@ def test_hot_keys_and_unsaved_partitions(spark):
     saved = progress_df(spark, [("g", "s", 0, 0, 0, 3, T0), ("h", "t", 0, 0, 0, 1, T0)])
     got = sorted(tuple(r) for r in msg.unsaved_partitions(saved, m).collect())
     assert got == [("g", "s", 1, 2, 0, 2), ("g", "s", 2, 1, 7, 8)]
+
+
+def test_text_to_bytes_and_back(spark):
+    from tessera.functions import utf8_bytes, utf8_text
+
+    df = spark.createDataFrame([("café 😀",), ("",), (None,)], "s string")
+    rows = df.select(utf8_bytes("s").alias("b")).select("b", utf8_text("b").alias("t")).collect()
+    assert [r.b for r in rows] == ["café 😀".encode(), b"", None]
+    assert [r.t for r in rows] == ["café 😀", "", None]
