@@ -237,3 +237,22 @@ def unsaved_partitions(progress: DataFrame, messages: DataFrame) -> DataFrame:
         .join(saved, ["group_id", *PART_KEY], "left_anti")
         .select("group_id", *PART_KEY, "messages", "first_offset", "log_end")
     )
+
+
+def topic_health(messages: DataFrame) -> DataFrame:
+    """One row per topic: messages, partitions, tombstones (null values), empty_values,
+    null_keys, value_bytes (total payload) and max_value_bytes.
+
+    A single aggregation with map-side combining; partitions are counted
+    distinct per topic.
+    """
+    size = F.octet_length(F.col("value"))
+    return messages.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_distinct("partition").alias("partitions"),
+        F.count_if(F.col("value").isNull()).alias("tombstones"),
+        F.count_if(size == 0).alias("empty_values"),
+        F.count_if(F.col("key").isNull()).alias("null_keys"),
+        F.coalesce(F.sum(size), F.lit(0)).cast("long").alias("value_bytes"),
+        F.max(size).cast("long").alias("max_value_bytes"),
+    )

@@ -249,6 +249,11 @@ def unsaved_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.unsaved_partitions(_progress(spark, tables_dir), _messages(spark, tables_dir))
 
 
+def topic_health(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic: messages, partitions, tombstones, empty values, null keys and payload bytes."""
+    return msg.topic_health(_messages(spark, tables_dir))
+
+
 def message_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages with key and value decoded to text: topic, partition, offset, key, value."""
     return msg.text_messages(_messages(spark, tables_dir))
@@ -402,3 +407,13 @@ SELECT g.group_id, m.topic, m."partition", m.messages, m.first_offset, m.log_end
 FROM g JOIN m ON g.topic = m.topic
 WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.group_id = g.group_id AND s.topic = m.topic AND s."partition" = m."partition")
 """
+
+TOPIC_HEALTH_SQL = """
+SELECT topic, CAST(count(*) AS BIGINT) AS messages, CAST(count(DISTINCT "partition") AS BIGINT) AS partitions,
+       CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS tombstones,
+       CAST(count(*) FILTER (WHERE octet_length(value) = 0) AS BIGINT) AS empty_values,
+       CAST(count(*) FILTER (WHERE key IS NULL) AS BIGINT) AS null_keys,
+       CAST(coalesce(sum(octet_length(value)), 0) AS BIGINT) AS value_bytes,
+       CAST(max(octet_length(value)) AS BIGINT) AS max_value_bytes
+FROM topic_messages GROUP BY topic
+"""

@@ -157,3 +157,12 @@ def test_text_to_bytes_and_back(spark):
     rows = df.select(utf8_bytes("s").alias("b")).select("b", utf8_text("b").alias("t")).collect()
     assert [r.b for r in rows] == ["café 😀".encode(), b"", None]
     assert [r.t for r in rows] == ["café 😀", "", None]
+
+
+def test_topic_health_counts(spark):
+    m = messages_df(
+        spark,
+        [message("s", 0, 0, "abc", 0), message("s", 1, 0, "", 0, key=None), (b"k", None, "s", 1, 1, T0, 0), message("t", 0, 0, "é", 0)],
+    )
+    got = {r.topic: tuple(r)[1:] for r in msg.topic_health(m).collect()}
+    assert got == {"s": (3, 2, 1, 1, 1, 3, 3), "t": (1, 1, 0, 0, 0, 2, 2)}
