@@ -133,19 +133,43 @@ def consumer_lag(progress: DataFrame, messages: DataFrame) -> DataFrame:
     )
 
 
+def previous_in_order(
+    rows: DataFrame, keys: list[str], order_cols: list[str], value: str, block: str, name: str
+) -> DataFrame:
+    """Adds ``name``: ``value`` of the previous row per ``keys`` in ``order_cols`` order.
+
+    ``block`` is a column that grows with the order (for example the day of
+    the first order column). The previous row is found inside the block by a
+    window, and for a block's first row it is the last row of the nearest
+    earlier block, so no window ever holds more than one block of one key.
+    """
+    inside = Window.partitionBy(*keys, block).orderBy(*order_cols)
+    staged = rows.withColumn("_prev_inside", F.lag(value).over(inside))
+    last = rows.groupBy(*keys, block).agg(F.max_by(value, F.struct(*order_cols)).alias("_last"))
+    earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
+    prior = last.select(*keys, block, F.last("_last").over(earlier).alias("_prev_block"))
+    return (
+        staged.join(prior, [*keys, block])
+        .withColumn(name, F.coalesce(F.col("_prev_inside"), F.col("_prev_block")))
+        .drop("_prev_inside", "_prev_block")
+    )
+
+
 def audit_progress(progress: DataFrame) -> DataFrame:
     """Gaps and overlaps between consecutive saved ranges of each group and partition.
 
     Exact repeats are dropped; rows are ordered by commit time, batch id and
     range. A break is a row whose start differs from the previous row's end.
+    The previous row is found per commit day, so one busy partition's history
+    never has to sit in a single window.
     """
+    keys = ["group_id", *PART_KEY]
     order_cols = ["committed_at", "batch_id", "from_offset", "until_offset"]
-    rows = progress.select("group_id", *PART_KEY, *order_cols).distinct()
-    w = Window.partitionBy("group_id", *PART_KEY).orderBy(*order_cols)
-    flagged = rows.withColumn("prev_until", F.lag("until_offset").over(w))
+    rows = progress.select(*keys, *order_cols).distinct().withColumn("_day", F.to_date("committed_at"))
+    flagged = previous_in_order(rows, keys, order_cols, "until_offset", "_day", "prev_until")
     broke = F.col("prev_until").isNotNull() & (F.col("from_offset") != F.col("prev_until"))
     first = F.min_by("from_offset", F.struct(*order_cols))
-    return flagged.groupBy("group_id", *PART_KEY).agg(
+    return flagged.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("ranges"),
         F.count_if(F.col("from_offset") == F.col("until_offset")).alias("empty_ranges"),
         F.count_if(broke).alias("breaks"),

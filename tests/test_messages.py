@@ -166,3 +166,29 @@ def test_topic_health_counts(spark):
     )
     got = {r.topic: tuple(r)[1:] for r in msg.topic_health(m).collect()}
     assert got == {"s": (3, 2, 1, 1, 1, 3, 3), "t": (1, 1, 0, 0, 0, 2, 2)}
+
+
+def test_previous_in_order_across_blocks(spark):
+    import random
+
+    rows = [("g", i // 7, i, random.Random(i).randint(0, 50)) for i in range(40)]
+    df = spark.createDataFrame(rows, "k string, blk int, pos int, v int")
+    for source in (df, df.repartition(5)):
+        got = {r.pos: r.prev for r in msg.previous_in_order(source, ["k"], ["pos"], "v", "blk", "prev").collect()}
+        expected = {pos: (rows[pos - 1][3] if pos else None) for pos in range(40)}
+        assert got == expected
+
+
+def test_audit_breaks_across_days(spark):
+    t = lambda d, s: T0 + dt.timedelta(days=d, seconds=s)
+    saved = progress_df(
+        spark,
+        [
+            ("g", "s", 0, 0, 0, 10, t(0, 1)),
+            ("g", "s", 0, 1, 10, 20, t(1, 1)),
+            ("g", "s", 0, 2, 25, 30, t(3, 1)),
+            ("g", "s", 0, 3, 30, 30, t(3, 2)),
+        ],
+    )
+    row = msg.audit_progress(saved).first()
+    assert (row.ranges, row.empty_ranges, row.breaks, row.first_offset, row.position) == (4, 1, 1, 0, 30)

@@ -25,6 +25,7 @@ CASES = [
     (streams, "stream_offset_commit"),
     (streams, "topic_word_count"),
     (streams, "late_messages"),
+    (streams, "offset_range_audit"),
 ]
 
 
