@@ -219,7 +219,7 @@ def hot_keys(messages: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-LATENESS_BLOCK = 4096
+LATENESS_BLOCK = 65536
 
 
 def late_messages(messages: DataFrame, block: int = LATENESS_BLOCK) -> DataFrame:
