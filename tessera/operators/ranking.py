@@ -12,24 +12,32 @@ from tessera.session import ensure_checkpoint_dir
 def dense_index(df: DataFrame, col: str, name: str, bucket: Column | None = None) -> DataFrame:
     """Adds ``name``: the zero-based rank of ``col`` among its distinct values.
 
-    Distinct values are grouped into ordered buckets, numbered inside their
-    bucket, and each bucket is offset by the count of all earlier buckets, so
-    only one row per bucket is ever gathered. ``bucket`` is an expression of
-    ``col`` that preserves its order (for times, the day); without it the
-    values are range-partitioned and checkpointed, so each keeps a fixed
-    partition even if a stage is recomputed.
+    Values are grouped into ordered buckets, ranked inside their bucket, and
+    each bucket is offset by the number of distinct values in all earlier
+    buckets, so only one row per bucket is ever gathered. ``bucket`` is an
+    expression of ``col`` that preserves its order (for times, the day); rows
+    are then ranked in place. Without it the distinct values are
+    range-partitioned and checkpointed, so each keeps a fixed partition even if
+    a stage is recomputed, and the ranks are joined back.
     """
-    keys = df.select(col).distinct()
-    if bucket is None:
-        ensure_checkpoint_dir(df.sparkSession)
-        keys = keys.repartitionByRange(col).withColumn("_part", F.spark_partition_id()).checkpoint()
-    else:
-        keys = keys.withColumn("_part", bucket)
+    if bucket is not None:
+        ranked = df.withColumn("_part", bucket).withColumn(
+            "_local", F.dense_rank().over(Window.partitionBy("_part").orderBy(col)) - 1
+        )
+        sizes = ranked.groupBy("_part").agg((F.max("_local") + 1).alias("_n"))
+        return _offset(ranked, sizes, name).drop("_part")
+    ensure_checkpoint_dir(df.sparkSession)
+    keys = df.select(col).distinct().repartitionByRange(col)
+    keys = keys.withColumn("_part", F.spark_partition_id()).checkpoint()
     local = keys.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(col)) - 1)
     sizes = keys.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    index = _offset(local, sizes, name).select(col, name)
+    return df.join(index, col)
+
+
+def _offset(ranked: DataFrame, sizes: DataFrame, name: str) -> DataFrame:
+    """Adds ``name`` = ``_local`` plus the sizes of all earlier ``_part`` buckets."""
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    index = local.join(checked_broadcast(starts), "_part").select(
-        col, (F.col("_local") + F.col("_start")).cast("long").alias(name)
-    )
-    return df.join(index, col)
+    joined = ranked.join(checked_broadcast(starts), "_part")
+    return joined.withColumn(name, (F.col("_local") + F.col("_start")).cast("long")).drop("_local", "_start")
