@@ -14,8 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import messages as msg
-from tessera.operators.text import word_counts
-from tessera.session import work_dir
+from tessera.session import ensure_checkpoint_dir, work_dir
 from tessera.sources.files import read_table, table_path
 from tessera.sources.streams import line_table_stream, message_table_stream
 from tessera.streaming import pipelines
@@ -90,26 +89,22 @@ def read_from_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resumed_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts over what wordcount-main reads on restart; new positions saved after.
+    """Word counts over what wordcount-main reads on restart, run as a stream.
 
-    The counts are written first, then one progress row per partition read is
-    appended to the offsets table under the group's next batch id.
+    The saved positions are loaded (checkpointed) before the stream starts.
+    Each micro-batch reads from those positions, writes its counts, and then
+    appends the group's new positions to its offsets table; the returned counts
+    are merged over micro-batches.
     """
     root = work_dir(spark, "resumed_word_count")
-    progress = _progress(spark, tables_dir)
-    positions = msg.group_positions(progress, MAIN_GROUP, TOPICS)
-    read = msg.read_resumed(_messages(spark, tables_dir), positions, TOPICS)
-    counts = word_counts(msg.text_messages(read).select("value"))
-    counts.write.parquet(f"{root}/counts")
-    last = progress.where(F.col("group_id") == MAIN_GROUP).agg(F.max("batch_id")).first()[0]
-    next_batch = 0 if last is None else last + 1
-    new_rows = msg.offset_ranges(read, keys=()).select(
-        F.lit(MAIN_GROUP).alias("group_id"), "topic", "partition",
-        F.lit(next_batch).cast("long").alias("batch_id"), "from_offset", "until_offset",
-        F.current_timestamp().alias("committed_at"),
+    ensure_checkpoint_dir(spark)
+    positions = msg.group_positions(_progress(spark, tables_dir), MAIN_GROUP, TOPICS).checkpoint(eager=True)
+    stream = _message_stream(spark, tables_dir).where(F.col("topic").isin(TOPICS))
+    query = pipelines.start_resumed_word_count(
+        stream, positions, TOPICS, f"{root}/counts", f"{root}/{PROGRESS}", f"{root}/checkpoint", MAIN_GROUP
     )
-    new_rows.write.mode("append").parquet(f"{root}/{PROGRESS}")
-    return spark.read.parquet(f"{root}/counts")
+    pipelines.run_to_end(query)
+    return pipelines.read_counts(spark, f"{root}/counts", keys=())
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
