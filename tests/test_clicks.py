@@ -19,6 +19,7 @@ def line(province, ad, ts="1772409600000", city="1517", user="7"):
 
 @pytest.fixture()
 def sample(spark):
+    # A made-up click log: three provinces, tied ads, one short line.
     rows = [line("p1", "a")] * 3 + [line("p1", ad) for ad in ("9", "10", "b") for _ in range(2)]
     rows += [line("p2", "a"), line("p_3", "x_y"), "1772409600000 p9 1517 7"]
     return log(spark, rows)
