@@ -46,3 +46,19 @@ def test_family_scan_prunes_store_folders(spark, sf001, scratch_dir):
 def test_projection_reads_only_needed_columns(spark, sf001):
     plan = plan_of(clicks.ad_clicks_per_province(spark, sf001))
     assert "ReadSchema: struct<value:string>" in plan
+
+
+def test_partition_function_reads_only_its_columns(spark, sf001):
+    from tessera.plans.people import partition_function
+
+    plan = plan_of(partition_function(spark, sf001))
+    assert "MapInArrow" in plan
+    assert "ReadSchema: struct<name:string,gender:string>" in plan
+
+
+def test_resume_broadcasts_positions_without_shuffling_messages(spark, sf001):
+    from tessera.plans.streams import stream_resume
+
+    plan = plan_of(stream_resume(spark, sf001))
+    assert "BroadcastHashJoin" in plan
+    assert "SortMergeJoin" not in plan
