@@ -3,8 +3,9 @@
     top-ads INPUT [--format text|parquet] [--output DIR] [--k 3] [--strict]
     word-count INPUT OUTPUT [--format text|parquet]
 
-INPUT is a folder or file of log lines. Results are written as Parquet when an
-output folder is given; top-ads also prints how many lines were left out.
+INPUT is a folder or file of log lines. Results are written as Parquet to an
+output folder that must not exist yet; top-ads also prints how many lines were
+left out.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def main(argv: list[str] | None = None) -> int:
 
         top_df, report = rank_ads(read_lines(spark, args.input, args.format), k=args.k, strict=args.strict)
         if args.output:
-            top_df.write.mode("overwrite").parquet(args.output)
+            top_df.write.parquet(args.output)
         else:
             top_df.orderBy("province", "rnk").show(1000, truncate=False)
         stats = report.get

@@ -76,7 +76,7 @@ def write_parsed_log(lines: DataFrame, out: str) -> None:
         F.when(~ok, F.col("value")).alias("value"),
         F.when(~ok, F.col("n")).alias("tokens"),
     )
-    parsed.write.mode("overwrite").partitionBy("kind").parquet(out)
+    parsed.write.partitionBy("kind").parquet(out)
 
 
 def click_log_fields(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_word_count(spark: SparkSession, input_path: str, output_path: str, fmt: str = "text") -> None:
     """Count the words of the lines at ``input_path`` and write them to ``output_path``."""
     counts = text.word_counts(read_lines(spark, input_path, fmt))
-    counts.write.mode("overwrite").parquet(output_path)
+    counts.write.parquet(output_path)
 
 
 def word_count_text_output(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,8 @@ def pair_lines(counts: DataFrame, key: str = "word", count: str = "count") -> Da
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
-    """Write a ``value`` column as text lines ending in line feeds."""
-    lines.write.mode("overwrite").option("lineSep", "\n").text(path)
+    """Write a ``value`` column as text lines ending in line feeds into a new folder."""
+    lines.write.option("lineSep", "\n").text(path)
 
 
 def read_lines_back(spark: SparkSession, path: str) -> DataFrame:

@@ -78,8 +78,9 @@ def test_result_ignores_partitioning(spark, sample):
 
 
 def test_parsed_log_splits_rows_and_rejects_in_one_table(spark, sample, scratch_dir):
-    write_parsed_log(sample, scratch_dir)
-    table = spark.read.parquet(scratch_dir)
+    out = f"{scratch_dir}/parsed"
+    write_parsed_log(sample, out)
+    table = spark.read.parquet(out)
     assert table.where("kind = 'fields'").count() == 11
     rejects = table.where("kind = 'rejects'").select("value", "tokens").collect()
     assert [(r.value, r.tokens) for r in rejects] == [("1772409600000 p9 1517 7", 4)]

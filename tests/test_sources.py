@@ -38,3 +38,16 @@ def test_command_line_jobs(spark, scratch_dir, capsys):
     assert main(["word-count", log, counts]) == 0
     got = {r.word: r["count"] for r in spark.read.parquet(counts).collect()}
     assert got["p"] == 3 and got["line"] == 1
+
+
+def test_outputs_never_replace_existing_folders(spark, scratch_dir):
+    log = os.path.join(scratch_dir, "clicks.txt")
+    with open(log, "w") as out:
+        out.write("1 p c u a\n")
+    taken = os.path.join(scratch_dir, "taken")
+    os.makedirs(taken)
+    with open(os.path.join(taken, "keep.txt"), "w") as out:
+        out.write("not ours")
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS|already exists"):
+        main(["top-ads", log, "--output", taken])
+    assert open(os.path.join(taken, "keep.txt")).read() == "not ours"
