@@ -69,3 +69,20 @@ def test_batch_counts_add_up_to_total(spark, items):
     starts = {r.batch_start for r in messages.batch_word_counts(df).select("batch_start").collect()}
     assert all(s.second % 5 == 0 and s.microsecond == 0 for s in starts)
     assert all(isinstance(s, dt.datetime) for s in starts)
+
+
+@FAST
+@given(st.lists(st.integers(0, 60), min_size=1, max_size=40), st.integers(1, 9), st.integers(1, 3))
+def test_late_messages_match_running_maximum(spark, stamps, block, partitions):
+    rows = [message("t", i % partitions, i // partitions, "x", s) for i, s in enumerate(stamps)]
+    df = messages_df(spark, rows)
+    got = sorted((r.partition, r.offset, r.lateness_ms) for r in messages.late_messages(df, block).collect())
+    expected = []
+    for p in range(partitions):
+        seen = None
+        for r in sorted((r for r in rows if r[3] == p), key=lambda r: r[4]):
+            ts = r[5]
+            if seen is not None and ts < seen:
+                expected.append((p, r[4], int((seen - ts).total_seconds() * 1000)))
+            seen = ts if seen is None else max(seen, ts)
+    assert got == sorted(expected)
