@@ -32,7 +32,7 @@ def append_cells(
 
     ``max_records_per_file`` caps how many writes go in one request (file).
     ``key_ranges`` lays the writes out in that many row-key ranges, each sorted
-    by family and row key, so Parquet statistics let range scans skip files. The
+    by family and row key, so Parquet statistics let range scans skip row groups. The
     range bounds also split on family, qualifier and version, so one hot row key
     can spread over several ranges instead of landing in a single task.
     """
