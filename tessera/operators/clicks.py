@@ -106,15 +106,35 @@ def counts_to_cells(counts: DataFrame, version: int, family: str = "ads") -> Dat
     )
 
 
+HOUR_MS = 3_600_000
+
+
+def _with_hour(fields: DataFrame) -> DataFrame:
+    """Rows with an integer time, with ``hour``: the UTC hour of ts_ms."""
+    hour = F.timestamp_millis(F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(HOUR_MS)))
+    return fields.where(F.col("ts_ms").isNotNull()).withColumn("hour", hour)
+
+
+def hourly_top_ads(fields: DataFrame, k: int = 3) -> DataFrame:
+    """The first ``k`` ads of each province in each UTC hour: hour, province, rnk, ad_id, clicks.
+
+    Same order as ``top_ads`` (clicks descending, then ad_id); lines whose time
+    is not an integer are left out. The group limit runs before the shuffle.
+    """
+    counts = _with_hour(fields).groupBy("hour", "province", "ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+    order = Window.partitionBy("hour", "province").orderBy(F.desc("clicks"), F.asc("ad_id"))
+    return (
+        counts.withColumn("rnk", F.row_number().over(order))
+        .where(F.col("rnk") <= k)
+        .select("hour", "province", F.col("rnk").cast("int").alias("rnk"), "ad_id", "clicks")
+    )
+
+
 def hourly_clicks(fields: DataFrame) -> DataFrame:
     """Clicks per province and UTC hour of ts_ms: hour, province, clicks, ads.
 
     Lines whose time is not an integer are left out. ``ads`` counts distinct ad
     ids in the hour. Pairs are counted first, so hot ads combine map-side.
     """
-    hour_ms = 3_600_000
-    timed = fields.where(F.col("ts_ms").isNotNull()).select(
-        F.timestamp_millis(F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(hour_ms))).alias("hour"), "province", "ad_id"
-    )
-    pairs = timed.groupBy("hour", "province", "ad_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = _with_hour(fields).groupBy("hour", "province", "ad_id").agg(F.count(F.lit(1)).alias("n"))
     return pairs.groupBy("hour", "province").agg(F.sum("n").alias("clicks"), F.count(F.lit(1)).alias("ads"))

@@ -56,6 +56,11 @@ def hourly_province_clicks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clicks.hourly_clicks(clicks.click_fields(_lines(spark, tables_dir)))
 
 
+def hourly_top_ads_per_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top three ads per province within each UTC hour: hour, province, rnk, ad_id, clicks."""
+    return clicks.hourly_top_ads(clicks.click_fields(_lines(spark, tables_dir)), 3)
+
+
 def click_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines with fewer than five tokens: value, tokens."""
     return clicks.short_lines(_lines(spark, tables_dir))
@@ -148,3 +153,13 @@ SELECT make_timestamp((ts_ms - ts_ms % 3600000) * 1000) AS hour, province,
        CAST(count(*) AS BIGINT) AS clicks, CAST(count(DISTINCT ad_id) AS BIGINT) AS ads
 FROM f WHERE ts_ms IS NOT NULL GROUP BY ALL
 """
+
+HOURLY_TOP_ADS_PER_PROVINCE_SQL = f"""
+WITH f AS ({CLICK_LOG_FIELDS_SQL}),
+c AS (SELECT make_timestamp((ts_ms - ts_ms % 3600000) * 1000) AS hour, province, ad_id, CAST(count(*) AS BIGINT) AS clicks
+      FROM f WHERE ts_ms IS NOT NULL GROUP BY ALL)
+SELECT hour, province,
+       CAST(row_number() OVER (PARTITION BY hour, province ORDER BY clicks DESC, ad_id) AS INTEGER) AS rnk,
+       ad_id, clicks
+FROM c QUALIFY rnk <= 3
+"""

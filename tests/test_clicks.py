@@ -98,3 +98,9 @@ def test_hourly_clicks(spark):
     rows = log(spark, [line("p", "a", ts="3600000"), line("p", "b", ts="7199999"), line("p", "a", ts="7200000"), line("p", "a", ts="x")])
     got = sorted((r.hour.hour, r.clicks, r.ads) for r in clicks.hourly_clicks(clicks.click_fields(rows)).collect())
     assert got == [(1, 2, 2), (2, 1, 1)]
+
+
+def test_hourly_top_ads(spark):
+    rows = log(spark, [line("p", a, ts=t) for a, t in [("a", "10"), ("b", "20"), ("b", "30"), ("c", "3600000"), ("a", "x")]])
+    got = sorted((r.hour.hour, r.province, r.rnk, r.ad_id, r.clicks) for r in clicks.hourly_top_ads(clicks.click_fields(rows), 3).collect())
+    assert got == [(0, "p", 1, "b", 2), (0, "p", 2, "a", 1), (1, "p", 1, "c", 1)]
