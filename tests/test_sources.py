@@ -51,3 +51,20 @@ def test_outputs_never_replace_existing_folders(spark, scratch_dir):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS|already exists"):
         main(["top-ads", log, "--output", taken])
     assert open(os.path.join(taken, "keep.txt")).read() == "not ours"
+
+
+def test_module_runs_in_its_own_process(scratch_dir):
+    import subprocess
+    import sys
+
+    log = os.path.join(scratch_dir, "words.txt")
+    with open(log, "w") as out:
+        out.write("a b a\na c\n")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {**os.environ, "PYTHONPATH": repo}
+    done = subprocess.run(
+        [sys.executable, "-m", "tessera", "word-count", log, os.path.join(scratch_dir, "counts")],
+        cwd=scratch_dir, env=env, capture_output=True, text=True, timeout=300,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert os.path.exists(os.path.join(scratch_dir, "counts", "_SUCCESS"))
