@@ -17,6 +17,7 @@ from tessera.session import build_session
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Run one job from command-line arguments; returns the exit status."""
     parser = argparse.ArgumentParser(prog="tessera")
     jobs = parser.add_subparsers(dest="job", required=True)
 

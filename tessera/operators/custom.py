@@ -35,6 +35,7 @@ class Contains:
         return text is not None and self.query in text
 
     def on_series(self, texts: pd.Series) -> pd.Series:
+        """The predicate over a whole batch of texts; null texts are false."""
         return texts.str.contains(self.query, regex=False).fillna(False).astype(bool)
 
 
