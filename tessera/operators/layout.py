@@ -6,9 +6,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def spread_totals(spread_df: DataFrame, col: str = "value") -> DataFrame:
-    """partitions, lines and distinct_lines of a spread data set, to confirm nothing was lost."""
-    n = spread_df.rdd.getNumPartitions()
+def _partition_count(df: DataFrame, default: int | None = None) -> int | None:
+    """Partitions of ``df`` as planned, or ``default`` where the session cannot say."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return default
+
+
+def spread_totals(spread_df: DataFrame, col: str = "value", n: int | None = None) -> DataFrame:
+    """partitions, lines and distinct_lines of a spread data set, to confirm nothing was lost.
+
+    partitions is read from the planned data set; ``n`` is used only where the
+    session cannot report it.
+    """
+    n = _partition_count(spread_df, n)
     return spread_df.agg(
         F.lit(n).cast("int").alias("partitions"),
         F.count(F.lit(1)).alias("lines"),
@@ -22,7 +34,7 @@ def partition_profile(df: DataFrame) -> DataFrame:
     Empty partitions hold no row to count, so they do not appear; partitions
     gives the total partition count.
     """
-    n = df.rdd.getNumPartitions()
+    n = _partition_count(df)
     return (
         df.select(F.spark_partition_id().alias("partition"))
         .groupBy("partition")

@@ -16,7 +16,7 @@ def repartition_totals(spark: SparkSession, tables_dir: str, n: int = 200) -> Da
     Round-robin keeps partitions even however often one line repeats.
     """
     spread = read_table(spark, tables_dir, CLICK_LOG).select("value").repartition(n)
-    return layout.spread_totals(spread)
+    return layout.spread_totals(spread, n=n)
 
 
 REPARTITION_TOTALS_SQL = """

@@ -26,6 +26,14 @@ def build_session(master: str | None = None, app_name: str = "tessera", conf: di
     return builder.getOrCreate()
 
 
+def _context(spark: SparkSession):
+    """The session's SparkContext, or None for sessions without one (Spark Connect)."""
+    try:
+        return spark.sparkContext
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
@@ -33,7 +41,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     a local-mode session without the setting gets a fresh temporary folder,
     since there the one machine is the whole cluster.
     """
-    sc = spark.sparkContext
+    sc = _context(spark)
+    if sc is None:
+        root = spark.conf.get("spark.checkpoint.dir", None)
+        if root:
+            return root
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root
@@ -47,8 +60,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure ``DataFrame.checkpoint`` has a reliable folder to write to."""
     root = checkpoint_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    sc = _context(spark)
+    if sc is not None and not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root
 
 
