@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions import nth_of_trimmed, parse_signed_long, token_count
 from tessera.operators import clicks
@@ -84,6 +85,13 @@ def write_parsed_log(lines: DataFrame, out: str) -> None:
     parsed.write.partitionBy("kind").parquet(out)
 
 
+PARSED_SCHEMA = T.StructType(
+    [T.StructField("ts_ms", T.LongType())]
+    + [T.StructField(n, T.StringType()) for n in clicks.FIELD_NAMES[1:]]
+    + [T.StructField("value", T.StringType()), T.StructField("tokens", T.IntegerType()), T.StructField("kind", T.StringType())]
+)
+
+
 def click_log_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parsed lines (ts_ms, province, city, user_id, ad_id), written as a table and read back.
 
@@ -91,7 +99,7 @@ def click_log_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     out = work_dir(spark, "click_log_fields")
     write_parsed_log(_lines(spark, tables_dir), out)
-    table = spark.read.parquet(out)
+    table = spark.read.schema(PARSED_SCHEMA).parquet(out)
     return table.where(F.col("kind") == "fields").select(*clicks.FIELD_NAMES)
 
 

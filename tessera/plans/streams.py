@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.operators import messages as msg
 from tessera.session import ensure_checkpoint_dir, work_dir
 from tessera.sources.files import read_table, table_path
-from tessera.sources.streams import line_table_stream, message_table_stream
+from tessera.sources.streams import MESSAGE_SCHEMA, line_table_stream, message_table_stream
 from tessera.streaming import pipelines
 
 MESSAGES = "topic_messages"
@@ -210,7 +211,8 @@ def topic_relay(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "topic_relay")
     rows = msg.relay_rows(_topic(spark, tables_dir, [WORD_TOPIC]), MIRROR_TOPIC)
     rows.write.partitionBy("topic").parquet(root)
-    return spark.read.parquet(root).select("key", "value", "topic")
+    relayed = T.StructType([MESSAGE_SCHEMA["key"], MESSAGE_SCHEMA["value"], MESSAGE_SCHEMA["topic"]])
+    return spark.read.schema(relayed).parquet(root).select("key", "value", "topic")
 
 
 def relay_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
