@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 
 import pytest
 
@@ -35,11 +36,14 @@ def test_resume_offsets_fill_unknown_partitions(spark):
     assert json.loads(starting_offsets_json([("t", 1, 5)])) == {"t": {"1": 5}}
 
 
-def test_console_preview_prints_batches(spark, capfd):
+def test_console_preview_prints_batches(spark):
     stream = spark.readStream.format("rate").option("rowsPerSecond", 5).load()
     query = start_console_preview(stream.selectExpr("value"), num_rows=3, trigger={"processingTime": "1 second"}, mode="append")
     try:
-        query.processAllAvailable()
+        deadline = time.time() + 60
+        while not query.recentProgress and time.time() < deadline:
+            query.awaitTermination(1)
     finally:
         query.stop()
     assert query.exception() is None
+    assert query.recentProgress
