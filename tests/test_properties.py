@@ -86,3 +86,28 @@ def test_late_messages_match_running_maximum(spark, stamps, block, partitions):
                 expected.append((p, r[4], int((seen - ts).total_seconds() * 1000)))
             seen = ts if seen is None else max(seen, ts)
     assert got == sorted(expected)
+
+
+progress_rows = st.lists(
+    st.tuples(st.sampled_from(["g", "h"]), st.integers(0, 1), st.integers(0, 3), st.integers(0, 6),
+              st.integers(0, 30), st.integers(0, 10), st.integers(0, 4)),
+    min_size=1, max_size=25,
+)
+
+
+@FAST
+@given(progress_rows)
+def test_audit_matches_brute_force(spark, rows):
+    t0 = dt.datetime(2026, 3, 2)
+    full = [(g, "s", p, b, f, f + span, t0 + dt.timedelta(days=day, seconds=b)) for g, p, b, day, f, span, _ in rows]
+    full += [full[i] for i in range(0, len(full), 3)]
+    df = spark.createDataFrame(
+        full, "group_id string, topic string, partition int, batch_id long, from_offset long, until_offset long, committed_at timestamp"
+    )
+    got = {(r.group_id, r.partition): (r.ranges, r.empty_ranges, r.breaks, r.first_offset, r.position) for r in messages.audit_progress(df).collect()}
+    expected = {}
+    for key in {(r[0], r[2]) for r in full}:
+        mine = sorted({r for r in full if (r[0], r[2]) == key}, key=lambda r: (r[6], r[3], r[4], r[5]))
+        breaks = sum(1 for a, b in zip(mine, mine[1:]) if b[4] != a[5])
+        expected[key] = (len(mine), sum(1 for r in mine if r[4] == r[5]), breaks, mine[0][4], max(r[5] for r in mine))
+    assert got == expected
