@@ -111,3 +111,28 @@ def test_audit_matches_brute_force(spark, rows):
         breaks = sum(1 for a, b in zip(mine, mine[1:]) if b[4] != a[5])
         expected[key] = (len(mine), sum(1 for r in mine if r[4] == r[5]), breaks, mine[0][4], max(r[5] for r in mine))
     assert got == expected
+
+
+@FAST
+@given(st.lists(st.tuples(st.integers(0, 2), st.sampled_from([b"a", b"b", None]), st.sampled_from(["x", "y", None])), min_size=1, max_size=30))
+def test_retries_and_hot_keys_match_brute_force(spark, items):
+    next_offset = {}
+    rows = []
+    for partition, key, value in items:
+        offset = next_offset.get(partition, 0)
+        next_offset[partition] = offset + 1
+        rows.append((key, None if value is None else value.encode(), "t", partition, offset, dt.datetime(2026, 3, 2), 0))
+    df = messages_df(spark, rows)
+    by_pos = {(r[3], r[4]): r for r in rows}
+    expected = sorted(
+        (r[3], r[4]) for r in rows
+        if (r[3], r[4] - 1) in by_pos and by_pos[(r[3], r[4] - 1)][0] == r[0] and by_pos[(r[3], r[4] - 1)][1] == r[1]
+    )
+    assert sorted((r.partition, r.offset) for r in messages.retried_messages(df).collect()) == expected
+    counts = {}
+    for r in rows:
+        if r[0] is not None:
+            counts[r[0]] = counts.get(r[0], 0) + 1
+    ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
+    got = [(r.key, r.messages) for r in messages.hot_keys(df, 2).orderBy("rnk").collect()]
+    assert got == [(k.decode(), n) for k, n in ranked]
