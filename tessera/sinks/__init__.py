@@ -1 +1,5 @@
-"""Writers: the cell store, text outputs, topic relays and the offsets table."""
+"""Writers: the cell store and text outputs.
+
+Stream outputs (per-batch counts, relays to a folder or a topic, saved
+progress) are written by ``tessera.streaming.pipelines``.
+"""

@@ -1 +1,2 @@
-"""Readers: text and Parquet tables, JSON lines, and line or message streams."""
+"""Readers: Parquet tables and text lines, a text socket, Kafka topics, and
+message or line files replayed as streams."""
