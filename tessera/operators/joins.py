@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 1_000_000
+# Broadcast sides here are narrow (positions per topic partition, bucket
+# offsets): 100,000 such rows stay within a few megabytes.
+DEFAULT_BROADCAST_ROWS = 100_000
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
