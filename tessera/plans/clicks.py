@@ -22,7 +22,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_ads(lines: DataFrame, k: int = 3, strict: bool = False) -> tuple[DataFrame, Observation]:
     """Top ``k`` ads per province, with an observation of lines and short lines left out."""
-    report = Observation("click_log")
+    report = Observation()
     fields = clicks.click_fields(lines, strict=strict, report=report)
     return clicks.top_ads(clicks.pair_counts(fields), k), report
 

@@ -38,7 +38,7 @@ def observe_age_total(records: DataFrame) -> tuple[DataFrame, Observation]:
 
     The observation is filled in when an action runs over the returned rows.
     """
-    total = Observation("age_total")
+    total = Observation()
     return records.observe(total, F.sum("age").alias("age_total")), total
 
 
