@@ -84,6 +84,10 @@ def resume_offsets(positions: DataFrame, partition_counts: dict[str, int]) -> st
 
 
 def start_console_preview(df: DataFrame, num_rows: int = 10, trigger: dict | None = None, mode: str = "update") -> StreamingQuery:
-    """Print the first ``num_rows`` rows of every micro-batch result to the console."""
+    """Print the first ``num_rows`` rows of every micro-batch result to the console.
+
+    ``mode`` is the output mode: ``update`` for a streaming aggregation,
+    ``append`` for plain rows.
+    """
     writer = df.writeStream.format("console").option("numRows", num_rows).option("truncate", False).outputMode(mode)
     return writer.trigger(**(trigger or TOPIC_TRIGGER)).start()
