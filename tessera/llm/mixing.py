@@ -163,8 +163,12 @@ def count_words(text: Column) -> Column:
 
 def mix_documents(docs: DataFrame, text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as the mix takes it."""
-    taken = take_copies(docs, count_words(F.col(f"`{text_col}`")), source_col)
-    return taken.filter("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    rows = docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row"))
+    text, source = F.col("_doc").getField(text_col), F.col("_doc").getField(source_col)
+    sized = rows.select("_row", source.alias("source"), count_words(text).alias("words"))
+    copies = take_copies(sized, F.col("words")).filter("copies > 0").select("doc._row", "copies")
+    repeated = rows.join(copies, "_row").select("_doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.select("_doc.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
