@@ -19,7 +19,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -34,7 +34,8 @@ SHINGLE_WORDS = 5
 FREQUENT = 64
 MOST_FREQUENT = 1 << 20
 RANGE_DOCUMENTS = 4096
-_SIGN = np.uint64(1 << 63)
+FILTER_BITS = 1 << 27
+STAR_ROUNDS = 2
 
 
 class ShingleSets:
@@ -63,8 +64,8 @@ class ShingleSets:
         digests = mix(sums[self.bounds[1:]] - sums[self.bounds[:-1]] + self.sizes.astype(np.uint64))
         self.set_ids = digests.view(np.int64)
 
-    def keys(self, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The index entries of all sets: key and text.
+    def keys(self, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The index entries of all sets, as key and text, and each text's number of single keys.
 
         With misses = size // 5, similar sets differ from each other by at most that
         many own shingles. Either they share a rare shingle, and then one among the
@@ -92,7 +93,8 @@ class ShingleSets:
         pair = (self.owner[after] == owner) & (n_rare <= misses)[owner] & (rank <= reach[owner])
         at, after = at[pair], after[pair]
         pairs = mix(self.grams[at] * np.uint64(3) + self.grams[after])
-        return np.concatenate([self.grams[single], pairs]), np.concatenate([self.owner[single], self.owner[at]])
+        keys, owners = np.concatenate([self.grams[single], pairs]), np.concatenate([self.owner[single], self.owner[at]])
+        return keys, owners, np.bincount(self.owner[single], minlength=len(self.sizes))
 
 
 def _sets(column: pa.Array) -> Iterator[ShingleSets]:
@@ -137,43 +139,60 @@ def frequent_shingles(texts: DataFrame, ranges: int) -> np.ndarray:
 
 
 def shared_keys(texts: DataFrame, frequent: Broadcast, ranges: int) -> DataFrame:
-    """(key, set_id) of all index entries whose key more than one distinct set has."""
-    entry = np.dtype([("key", "<u8"), ("set_id", "<i8")])
+    """(key, set_id, size, singles) of all index entries whose key more than one distinct set has."""
+    entry = np.dtype([("key", "<u8"), ("set_id", "<i8"), ("size", "<i4"), ("singles", "<i4")])
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for sets in _sets(batch.column(1)):
                 _, once = np.unique(sets.set_ids, return_index=True)
-                keys, owner = sets.keys(frequent.value)
+                keys, owner, singles = sets.keys(frequent.value)
                 own = np.isin(owner, once)
-                rows = np.empty(int(own.sum()), dtype=entry)
-                rows["key"], rows["set_id"] = keys[own], sets.set_ids[owner[own]]
+                owner = owner[own]
+                rows = np.empty(len(owner), dtype=entry)
+                rows["key"], rows["set_id"] = keys[own], sets.set_ids[owner]
+                rows["size"], rows["singles"] = sets.sizes[owner], singles[owner]
                 yield _in_ranges(rows["key"], rows, ranges)
 
     def merge(table: pa.Table) -> pa.Table:
         rows = np.concatenate([np.frombuffer(b.as_py(), dtype=entry) for b in table["data"]])
         rows = rows[np.lexsort((rows["set_id"], rows["key"]))]
-        rows = rows[np.concatenate([[True], rows[1:] != rows[:-1]])]
+        again = (rows["key"][1:] == rows["key"][:-1]) & (rows["set_id"][1:] == rows["set_id"][:-1])
+        rows = rows[np.concatenate([[True], ~again])]
         same = rows["key"][1:] == rows["key"][:-1]
-        shared = np.concatenate([same, [False]]) | np.concatenate([[False], same])
-        return pa.table({"key": rows["key"][shared].view(np.int64), "set_id": rows["set_id"][shared]})
+        rows = rows[np.concatenate([same, [False]]) | np.concatenate([[False], same])]
+        return pa.table({"key": rows["key"].view(np.int64)} | {c: rows[c] for c in ("set_id", "size", "singles")})
 
-    return texts.mapInArrow(index, "part long, data binary").groupBy("part").applyInArrow(merge, "key long, set_id long")
+    indexed = texts.mapInArrow(index, "part long, data binary").groupBy("part")
+    return indexed.applyInArrow(merge, "key long, set_id long, size int, singles int")
 
 
-FILTER_BITS = 1 << 27
-STAR_ROUNDS = 3
+def _plausible() -> Column:
+    """Whether sets a and b can be similar, given how many keys they share.
+
+    Of the two, take the one whose single keys end first in the global order. Those of
+    its single keys that are not shared are missing from the other set, and similar sets
+    of these sizes may miss only so many.
+    """
+    n_a, n_b = F.col("size_a"), F.col("size_b")
+    least_a = F.col("singles_a") - (n_a - 0.8 * n_b) / 1.8
+    least_b = F.col("singles_b") - (n_b - 0.8 * n_a) / 1.8
+    return (5 * F.least(n_a, n_b) >= 4 * F.greatest(n_a, n_b)) & (F.col("shared") + 1e-6 >= F.least(least_a, least_b))
 
 
-def _membership_filter(set_ids: DataFrame) -> np.ndarray:
-    """A bitmap of 16 MB that tells which sets are surely not among ``set_ids``.
+def _slot(row: str) -> Column:
+    return F.pmod(F.xxhash64(row), F.lit(FILTER_BITS))
 
-    However many sets there are, at most that much reaches the driver; when the map
-    fills up, it only rules out less.
+
+def _row_filter(rows: DataFrame) -> np.ndarray:
+    """A bitmap of 16 MB that tells which texts are surely not among ``rows``.
+
+    However many there are, at most that much reaches the driver; when the map fills
+    up, it only rules out less.
     """
-    slot = F.pmod("set_id", F.lit(FILTER_BITS))
-    words = set_ids.groupBy((slot / 64).cast("long").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(set_id, {FILTER_BITS}) % 64 as int))")).alias("bits")
+    slots = rows.select(_slot("row").alias("slot"))
+    words = slots.groupBy(F.floor(F.col("slot") / 64).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot % 64 AS int))")).alias("bits")
     )
     found = words.toPandas()
     bitmap = np.zeros(FILTER_BITS // 64, dtype=np.int64)
@@ -181,34 +200,45 @@ def _membership_filter(set_ids: DataFrame) -> np.ndarray:
     return bitmap
 
 
-def _members(texts: DataFrame, wanted: Broadcast) -> DataFrame:
-    """(id, set_id, n_shingles, grams) of every text; grams only for sets that may be wanted."""
+def _members(texts: DataFrame) -> DataFrame:
+    """(id, set_id, n_shingles) of every text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             row = 0
             for sets in _sets(batch.column(1)):
-                slots = sets.set_ids % FILTER_BITS
-                hit = (wanted.value[slots // 64] >> (slots % 64)) & 1
-                short = (sets.grams >> np.uint64(32)).astype(np.uint32)
-                grams = [
-                    np.sort(short[a:b]).tobytes() if ok and b > a else None
-                    for ok, a, b in zip(hit.tolist(), sets.bounds[:-1].tolist(), sets.bounds[1:].tolist())
-                ]
                 ids = batch.column(0).slice(row, len(sets.sizes))
-                columns = [ids, pa.array(sets.set_ids), pa.array(sets.sizes.astype(np.int64)), pa.array(grams, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "set_id", "n_shingles", "grams"])
+                columns = [ids, pa.array(sets.set_ids), pa.array(sets.sizes.astype(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "set_id", "n_shingles"])
                 row += len(sets.sizes)
 
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {id_type}, set_id long, n_shingles long, grams binary")
+    return texts.mapInArrow(run, f"id {id_type}, set_id long, n_shingles long")
+
 
+def _shingles_of(texts: DataFrame, rows: DataFrame) -> DataFrame:
+    """(set_id, grams) of the texts in ``rows`` and perhaps a few more."""
+    wanted = texts.sparkSession.sparkContext.broadcast(_row_filter(rows))
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column(0).to_numpy()
+            hit = (wanted.value[slots // 64] >> (slots % 64)) & 1
+            for sets in _sets(batch.column(1).filter(pa.array(hit == 1))):
+                short = (sets.grams >> np.uint64(32)).astype(np.uint32)
+                bounds = zip(sets.bounds[:-1].tolist(), sets.bounds[1:].tolist())
+                grams = pa.array([np.sort(short[a:b]).tobytes() for a, b in bounds], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(sets.set_ids), grams], ["set_id", "grams"])
+
+    return texts.select(_slot("id.row").alias("slot"), "text").mapInArrow(run, "set_id long, grams binary")
+
+
+def _similar(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets whose intersection is at least four fifths of their union."""
-    left = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("grams_a"), F.col("n_shingles").alias("n_a"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("grams_b"), F.col("n_shingles").alias("n_b"))
-    small, large = F.least("n_a", "n_b"), F.greatest("n_a", "n_b")
+    pairs = written(pairs, "candidate-pairs")
+    met = pairs.select(F.col("a").alias("set_id")).unionAll(pairs.select("b")).distinct()
+    rows = members.join(met, "set_id").groupBy("set_id").agg(F.min("id.row").alias("row"))
+    sets = written(_shingles_of(texts, rows), "compared-sets").dropDuplicates(["set_id"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,41 +249,43 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
                 similar.append(100 * both >= 80 * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    met = pairs.join(left, "a").join(right, "b").filter(100 * small >= 80 * large)
-    return met.select("a", "b", "grams_a", "grams_b").mapInArrow(compare, "a long, b long")
+    left = sets.select(F.col("set_id").alias("a"), F.col("grams").alias("grams_a"))
+    right = sets.select(F.col("set_id").alias("b"), F.col("grams").alias("grams_b"))
+    both = pairs.join(left, "a").join(right, "b").select("a", "b", "grams_a", "grams_b")
+    return both.mapInArrow(compare, "a long, b long")
 
 
-def similar_sets(entries: DataFrame, sets: DataFrame) -> DataFrame:
+def similar_sets(entries: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
     """Maps sets to the ``root`` of their component, given all sets that share a key."""
     spark = entries.sparkSession
     links = spark.createDataFrame([], "a long, b long")
     roots = spark.createDataFrame([], "node long, root long")
+    sizes = ["size", "singles"]
     for turn in range(STAR_ROUNDS + 1):
         placed = entries.join(roots, F.col("set_id") == F.col("node"), "left").select(
-            "key", "set_id", F.coalesce("root", "set_id").alias("root")
+            "key", "set_id", *sizes, F.coalesce("root", "set_id").alias("root")
         )
         # Each key's sets meet one of them, another one each time. Keys within one component are done.
         order = F.xxhash64("set_id", F.lit(turn))
-        hubs = placed.groupBy("key").agg(
-            F.min_by("set_id", order).alias("hub"), F.min_by("root", order).alias("hub_root"),
-            F.min("root").alias("low"), F.max("root").alias("high"),
-        ).filter("low != high").select("key", "hub", "hub_root")
-        apart = written(placed.join(hubs, "key"), "sets-apart")
-        entries = apart.select("key", "set_id")
+        hub = [F.min_by(c, order).alias(f"{c}_b") for c in ["set_id", *sizes, "root"]]
+        hubs = placed.groupBy("key").agg(*hub, F.min("root").alias("low"), F.max("root").alias("high"))
+        apart = written(placed.join(hubs.filter("low != high").drop("low", "high"), "key"), "sets-apart")
+        entries = apart.select("key", "set_id", *sizes)
+        renamed = {"set_id": "a", "root": "root_a"} | {c: f"{c}_a" for c in sizes}
         if turn < STAR_ROUNDS:
-            met = apart.filter("root != hub_root").groupBy("set_id", "hub").count()
-            pairs = met.groupBy("set_id").agg(F.max_by("hub", "count").alias("b")).withColumnRenamed("set_id", "a")
+            met = apart.withColumnsRenamed(renamed | {"set_id_b": "b"}).filter("root_a != root_b")
         else:  # whatever is left is compared with all sets of other components that it meets
-            one = apart.select("key", F.col("set_id").alias("a"), F.col("root").alias("root_a"))
-            other = apart.select("key", F.col("set_id").alias("b"), F.col("root").alias("root_b"))
-            pairs = one.join(other, "key").filter("root_a < root_b").select("a", "b").distinct()
-        found = written(_similar(pairs, sets), "similar-sets")
-        if found.isEmpty():
-            if turn < STAR_ROUNDS:
-                continue
-            break
-        links = links.unionAll(found)
-        roots = connected_components(links)
+            one = apart.select("key", *[F.col(c).alias(n) for c, n in renamed.items()])
+            other = apart.select("key", F.col("set_id").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ["root", *sizes]])
+            met = one.join(other, "key").filter("root_a < root_b")
+        known = ["a", "b", "size_a", "size_b", "singles_a", "singles_b"]
+        pairs = met.groupBy(*known).agg(F.count(F.lit(1)).alias("shared")).filter(_plausible())
+        if turn < STAR_ROUNDS:
+            pairs = pairs.groupBy("a").agg(F.max_by("b", "shared").alias("b"))
+        found = written(_similar(pairs.select("a", "b"), texts, members), "similar-sets")
+        if not found.isEmpty():
+            links = links.unionAll(found)
+            roots = connected_components(links)
     return roots
 
 
@@ -275,13 +307,9 @@ def near_duplicate_groups(docs: DataFrame, text_col: str = "text", id_col: str =
     ranges = max(16, docs.select(id_col).count() // RANGE_DOCUMENTS)
     frequent = context.broadcast(frequent_shingles(texts, ranges))
     entries = written(shared_keys(texts, frequent, ranges), "shared-keys")
-    wanted = context.broadcast(_membership_filter(entries.select("set_id")))
-    members = written(_members(texts, wanted), "shingle-sets")
-    sets = members.filter("grams IS NOT NULL").groupBy("set_id").agg(
-        F.first("grams").alias("grams"), F.first("n_shingles").alias("n_shingles")
-    )
-    roots = similar_sets(entries, written(sets, "compared-sets"))
-    placed = members.drop("grams").join(roots, F.col("set_id") == F.col("node"), "left").select(
+    members = written(_members(texts), "shingle-sets")
+    roots = similar_sets(entries, texts, members)
+    placed = members.join(roots, F.col("set_id") == F.col("node"), "left").select(
         "id", "n_shingles", F.coalesce("root", "set_id").alias("root")
     )
     rank = F.coalesce(F.col("id.doc"), F.lit(2**63 - 1))
