@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.output:
             top_df.write.parquet(args.output)
         else:
-            top_df.orderBy("province", "rnk").show(1000, truncate=False)
+            top_df.orderBy("province", "rnk").show(2**31 - 1, truncate=False)
         stats = report.get
         print(f"lines {stats['lines']}, left out for fewer than five fields {stats['short_lines']}", file=sys.stderr)
     elif args.job == "word-count":

@@ -107,12 +107,14 @@ def counts_to_cells(counts: DataFrame, version: int, family: str = "ads") -> Dat
 
 
 HOUR_MS = 3_600_000
+# Timestamps hold microseconds in 64 bits; times beyond this many milliseconds do not fit.
+MOST_MS = 9_000_000_000_000_000
 
 
 def _with_hour(fields: DataFrame) -> DataFrame:
-    """Rows with an integer time, with ``hour``: the UTC hour of ts_ms."""
+    """Rows whose time is an integer that a timestamp can hold, with ``hour``: the UTC hour of ts_ms."""
     hour = F.timestamp_millis(F.col("ts_ms") - F.pmod(F.col("ts_ms"), F.lit(HOUR_MS)))
-    return fields.where(F.col("ts_ms").isNotNull()).withColumn("hour", hour)
+    return fields.where(F.col("ts_ms").between(-MOST_MS, MOST_MS)).withColumn("hour", hour)
 
 
 def hourly_top_ads(fields: DataFrame, k: int = 3) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tessera.operators import messages as msg
 from tessera.session import ensure_checkpoint_dir, work_dir
 from tessera.sources.files import read_table, table_path
-from tessera.sources.streams import MESSAGE_SCHEMA, line_table_stream, message_table_stream
+from tessera.sources.streams import MESSAGE_SCHEMA, line_table_stream, message_table_stream, stream_path
 from tessera.streaming import pipelines
 
 MESSAGES = "topic_messages"
@@ -46,8 +46,7 @@ def _topic(spark: SparkSession, tables_dir: str, topics: list[str]) -> DataFrame
 
 
 def _message_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    folder, name = table_path(tables_dir, MESSAGES).rsplit("/", 1)
-    return message_table_stream(spark, folder, glob=name)
+    return message_table_stream(spark, stream_path(table_path(tables_dir, MESSAGES)))
 
 
 # ------------------------------------------------------------------ offsets
@@ -138,9 +137,8 @@ def socket_word_count(spark: SparkSession, tables_dir: str, preview_rows: int =
     written counts are returned merged per batch_start and word.
     """
     root = work_dir(spark, "socket_word_count")
-    folder, name = table_path(tables_dir, SOCKET).rsplit("/", 1)
     query = pipelines.start_word_count(
-        line_table_stream(spark, folder, glob=name), f"{root}/counts", f"{root}/checkpoint",
+        line_table_stream(spark, stream_path(table_path(tables_dir, SOCKET))), f"{root}/counts", f"{root}/checkpoint",
         count=lambda b: pipelines.line_counts(b, SOCKET_SECONDS), preview_rows=preview_rows,
     )
     pipelines.run_to_end(query)

@@ -36,7 +36,8 @@ def append_cells(
     range bounds also split on family, qualifier and version, so one hot row key
     can spread over several ranges instead of landing in a single task.
     """
-    out = cells.select("row_key", "qualifier", "value", "version", "family")
+    named = F.when(F.col("family") == "", F.raise_error(F.lit("a cell's family must not be empty"))).otherwise(F.col("family"))
+    out = cells.select("row_key", "qualifier", "value", "version", named.alias("family"))
     if key_ranges:
         out = out.repartitionByRange(key_ranges, "row_key", "family", "qualifier", "version")
         out = out.sortWithinPartitions("family", "row_key")

@@ -10,7 +10,7 @@ from tessera.plans.validation import observe_age_total
 
 
 def tokens(spark, values, partitions=2):
-    """Made-up text records for the tests, spread over ``partitions``."""
+    """Text records for the tests, spread over ``partitions``."""
     return spark.createDataFrame([(v,) for v in values], "value string").repartition(partitions)
 
 
