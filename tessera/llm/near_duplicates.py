@@ -9,7 +9,8 @@ the union. The join finds every such link's component without comparing all pair
 * Sets that consist of frequent shingles alone would meet in very large buckets. They
   are indexed by pairs of neighbouring shingles over a longer prefix instead.
 * Sets that meet are compared exactly, first each with one set of its bucket, and then
-  only across components that are still apart.
+  only across components that are still apart. Where very many sets meet, they are
+  compared block by block, and only the links leave each task.
 """
 
 from __future__ import annotations
@@ -36,6 +37,11 @@ MOST_FREQUENT = 1 << 20
 RANGE_DOCUMENTS = 4096
 FILTER_BITS = 1 << 27
 STAR_ROUNDS = 2
+# More sets than this at one key are compared in blocks, not as rows of pairs. A block
+# holds about so many sets, or fewer when they are long. Neither changes the result.
+CROWD = 64
+BLOCK_SETS = 1024
+BLOCK_SHINGLES = 1 << 21
 
 
 class ShingleSets:
@@ -233,12 +239,16 @@ def _shingles_of(texts: DataFrame, rows: DataFrame) -> DataFrame:
     return texts.select(_slot("id.row").alias("slot"), "text").mapInArrow(run, "set_id long, grams binary")
 
 
+def _fetch_sets(wanted: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """(set_id, grams) of at least all sets in ``wanted``, each once."""
+    rows = members.join(wanted.distinct(), "set_id").groupBy("set_id").agg(F.min("id.row").alias("row"))
+    return written(_shingles_of(texts, rows), "compared-sets").dropDuplicates(["set_id"])
+
+
 def _similar(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
     """The pairs (a, b) of sets whose intersection is at least four fifths of their union."""
     pairs = written(pairs, "candidate-pairs")
-    met = pairs.select(F.col("a").alias("set_id")).unionAll(pairs.select("b")).distinct()
-    rows = members.join(met, "set_id").groupBy("set_id").agg(F.min("id.row").alias("row"))
-    sets = written(_shingles_of(texts, rows), "compared-sets").dropDuplicates(["set_id"])
+    sets = _fetch_sets(pairs.select(F.col("a").alias("set_id")).unionAll(pairs.select("b")), texts, members)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -255,6 +265,62 @@ def _similar(pairs: DataFrame, texts: DataFrame, members: DataFrame) -> DataFram
     return both.mapInArrow(compare, "a long, b long")
 
 
+def common_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of ``sets`` have in common, as a square matrix."""
+    owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = count > 1
+    place, owner = (np.cumsum(shared) - 1)[place[shared[place]]], owner[shared[place]]
+    order = np.argsort(place, kind="stable")
+    place, owner = place[order], owner[order]
+    common = np.diag([float(len(s)) for s in sets]).astype(np.float32)
+    width = 4096
+    for first in range(0, int(shared.sum()), width):
+        own = slice(*np.searchsorted(place, [first, first + width]))
+        has = np.zeros((len(sets), width), dtype=np.float32)
+        has[owner[own], place[own] - first] = 1
+        common += has @ has.T
+    np.fill_diagonal(common, [len(s) for s in sets])
+    return common
+
+
+def _link_block(block: pa.Table) -> pa.Table:
+    """Links every set of a block to the first one that it reaches through similar sets."""
+    ids = block["set_id"].to_numpy()
+    common = common_counts([np.frombuffer(g.as_py(), np.uint32) for g in block["grams"]])
+    sizes = common.diagonal()
+    similar = 100 * common >= 80 * (sizes[:, None] + sizes[None, :] - common)
+    first, before = np.arange(len(ids)), None
+    while before is None or (first != before).any():
+        before = first
+        first = np.where(similar, first[None, :], len(ids)).min(axis=1)
+    moved = first != np.arange(len(ids))
+    return pa.table({"a": ids[moved], "b": ids[first[moved]]})
+
+
+def _similar_in_crowds(crowds: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
+    """Links (a, b) that join all similar sets with a common key.
+
+    ``crowds`` has the columns key, set_id, size, ``low`` (the same for keys with mostly
+    the same sets) and ``n_sets`` of the key. Keys of the same ``low`` are taken together
+    where that saves comparisons. Each crowd is dealt into blocks, and every two blocks
+    meet in one task.
+    """
+    work = crowds.groupBy("low", "set_id").agg(F.sum("n_sets").alias("work"))
+    work = work.groupBy("low").agg((F.count(F.lit(1)) * F.count(F.lit(1)) > F.sum("work")).alias("apart"))
+    crowd = F.struct("low", F.when(F.col("apart"), F.col("key")).alias("key")).alias("crowd")
+    placed = written(crowds.join(work, "low").select(crowd, "set_id", "size").distinct(), "crowds")
+    needed = F.greatest(F.count(F.lit(1)) / BLOCK_SETS, F.sum("size") / BLOCK_SHINGLES)
+    blocks = placed.groupBy("crowd").agg(F.ceil(needed).alias("blocks"))
+    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
+    # With several blocks, two different ones at a time also cover the pairs inside each.
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: (x != own) | (F.col("blocks") == 1))
+    dealt = placed.join(blocks, "crowd").select("crowd", "set_id", own.alias("own"), F.explode(others).alias("other"))
+    sets = _fetch_sets(placed.select("set_id"), texts, members)
+    cells = dealt.join(sets, "set_id").groupBy("crowd", F.least("own", "other"), F.greatest("own", "other"))
+    return cells.applyInArrow(_link_block, "a long, b long")
+
+
 def similar_sets(entries: DataFrame, texts: DataFrame, members: DataFrame) -> DataFrame:
     """Maps sets to the ``root`` of their component, given all sets that share a key."""
     spark = entries.sparkSession
@@ -268,21 +334,26 @@ def similar_sets(entries: DataFrame, texts: DataFrame, members: DataFrame) -> Da
         # Each key's sets meet one of them, another one each time. Keys within one component are done.
         order = F.xxhash64("set_id", F.lit(turn))
         hub = [F.min_by(c, order).alias(f"{c}_b") for c in ["set_id", *sizes, "root"]]
-        hubs = placed.groupBy("key").agg(*hub, F.min("root").alias("low"), F.max("root").alias("high"))
-        apart = written(placed.join(hubs.filter("low != high").drop("low", "high"), "key"), "sets-apart")
+        spread = [F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n_sets")]
+        hubs = placed.groupBy("key").agg(*hub, *spread)
+        apart = written(placed.join(hubs.filter("low != high").drop("high"), "key"), "sets-apart")
         entries = apart.select("key", "set_id", *sizes)
         renamed = {"set_id": "a", "root": "root_a"} | {c: f"{c}_a" for c in sizes}
         if turn < STAR_ROUNDS:
             met = apart.withColumnsRenamed(renamed | {"set_id_b": "b"}).filter("root_a != root_b")
         else:  # whatever is left is compared with all sets of other components that it meets
-            one = apart.select("key", *[F.col(c).alias(n) for c, n in renamed.items()])
-            other = apart.select("key", F.col("set_id").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ["root", *sizes]])
+            few = apart.filter(F.col("n_sets") <= CROWD)
+            one = few.select("key", *[F.col(c).alias(n) for c, n in renamed.items()])
+            other = few.select("key", F.col("set_id").alias("b"), *[F.col(c).alias(f"{c}_b") for c in ["root", *sizes]])
             met = one.join(other, "key").filter("root_a < root_b")
         known = ["a", "b", "size_a", "size_b", "singles_a", "singles_b"]
         pairs = met.groupBy(*known).agg(F.count(F.lit(1)).alias("shared")).filter(_plausible())
         if turn < STAR_ROUNDS:
             pairs = pairs.groupBy("a").agg(F.max_by("b", "shared").alias("b"))
-        found = written(_similar(pairs.select("a", "b"), texts, members), "similar-sets")
+        found = _similar(pairs.select("a", "b"), texts, members)
+        if turn == STAR_ROUNDS:
+            found = found.unionAll(_similar_in_crowds(apart.filter(F.col("n_sets") > CROWD), texts, members))
+        found = written(found, "similar-sets")
         if not found.isEmpty():
             links = links.unionAll(found)
             roots = connected_components(links)

@@ -149,7 +149,11 @@ def test_first_fit_matches_plain_search():
         free[fit] -= sizes[i]
 
 
-def test_near_duplicate_components(docs):
+@pytest.mark.parametrize("crowd", [near_duplicates.CROWD, 1])
+def test_near_duplicate_components(docs, monkeypatch, crowd):
+    monkeypatch.setattr(near_duplicates, "CROWD", crowd)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SETS", 2)
+    monkeypatch.setattr(near_duplicates, "STAR_ROUNDS", 2 if crowd > 1 else 0)
     sets = {}
     for i, text in texts_by_id().items():
         words = WORD.findall(fold(text))
@@ -163,6 +167,13 @@ def test_near_duplicate_components(docs):
     assert {r.doc: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_common_shingle_counts():
+    dice = np.random.default_rng(3)
+    sets = [np.unique(dice.integers(0, 20000, n)).astype(np.uint32) for n in (1, 50, 9000, 15000, 15000)]
+    expected = [[len(np.intersect1d(a, b)) for b in sets] for a in sets]
+    assert near_duplicates.common_counts(sets).tolist() == expected
+
+
 def test_later_passages_are_deleted(spark):
     a, b = " ".join(["a"] * 30), " ".join(["b"] * 25)
     rows = [(1, f"x\n{a}\n\n{b}\ny"), (2, f"z\n{a}\n{b}\nw"), (3, f"{a}\nshort"), (4, None), (5, ""), (6, "short")]
