@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 def _partition_count(df: DataFrame, default: int | None = None) -> int | None:
     """Partitions of ``df`` as planned, or ``default`` where the session cannot say."""
     try:
-        return df.rdd.getNumPartitions()
+        # A repartitioned table states its partitions in the plan, so no shuffle has to run.
+        planned = df._jdf.queryExecution().sparkPlan().outputPartitioning().numPartitions()
+        return planned or df.rdd.getNumPartitions()
     except Exception:
         return default
 
