@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.mixing import count_words
-from tessera.llm.tables import written
+from tessera.llm.tables import numbered_rows, written
 from tessera.operators.ranking import dense_index
 from tessera.sources.files import read_table
 
@@ -112,7 +112,7 @@ def delete_repeated_lines(
     stays. Where copies overlap, as in a line repeated over and over, one period stays.
     A null text stays null and has no lines.
     """
-    rows = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+    rows = numbered_rows(docs)
     text = F.col("doc").getField(text_col)
     found = repeated_lines(rows.select("row", text.alias("text")), min_words)
     deleted = found.groupBy("row").agg(F.collect_list("line_no").alias("deleted"))

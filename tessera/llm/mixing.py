@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import written
+from tessera.llm.tables import numbered_rows, written
 from tessera.operators.ranking import dense_index
 from tessera.sources.files import read_table
 
@@ -163,12 +163,12 @@ def count_words(text: Column) -> Column:
 
 def mix_documents(docs: DataFrame, text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as the mix takes it."""
-    rows = docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row"))
-    text, source = F.col("_doc").getField(text_col), F.col("_doc").getField(source_col)
-    sized = rows.select("_row", source.alias("source"), count_words(text).alias("words"))
-    copies = take_copies(sized, F.col("words")).filter("copies > 0").select("doc._row", "copies")
-    repeated = rows.join(copies, "_row").select("_doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-    return repeated.select("_doc.*")
+    rows = numbered_rows(docs)
+    text, source = F.col("doc").getField(text_col), F.col("doc").getField(source_col)
+    sized = rows.select("row", source.alias("source"), count_words(text).alias("words"))
+    copies = take_copies(sized, F.col("words")).filter("copies > 0").select("doc.row", "copies")
+    repeated = rows.join(copies, "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
+    return repeated.select("doc.*")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

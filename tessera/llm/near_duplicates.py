@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.tables import written
+from tessera.llm.tables import numbered_rows, written
 from tessera.llm.wordhash import TextSlice, mix, text_slices
 from tessera.sources.files import read_table
 
@@ -370,12 +370,18 @@ def near_duplicate_groups(docs: DataFrame, text_col: str = "text", id_col: str =
     without words, or a null, links with nothing. The comparison relies on hashes of
     32 bits for each shingle, which may err by one shingle in thousands of long pairs.
     """
-    texts = docs.select(
-        F.struct(F.col(id_col).alias("doc"), F.monotonically_increasing_id().alias("row")).alias("id"),
-        F.col(text_col).cast("string").alias("text"),
+    return _groups(numbered_rows(docs.select(id_col, text_col)), text_col, id_col)
+
+
+def _groups(rows: DataFrame, text_col: str, id_col: str) -> DataFrame:
+    """The groups of ``numbered_rows``, whose numbers they keep."""
+    doc = F.col("doc")
+    texts = rows.select(
+        F.struct(doc.getField(id_col).alias("doc"), "row").alias("id"),
+        doc.getField(text_col).cast("string").alias("text"),
     )
-    context = docs.sparkSession.sparkContext
-    ranges = max(16, docs.select(id_col).count() // RANGE_DOCUMENTS)
+    context = rows.sparkSession.sparkContext
+    ranges = max(16, rows.count() // RANGE_DOCUMENTS)
     frequent = context.broadcast(frequent_shingles(texts, ranges))
     entries = written(shared_keys(texts, frequent, ranges), "shared-keys")
     members = written(_members(texts), "shingle-sets")
@@ -397,10 +403,9 @@ def near_duplicate_groups(docs: DataFrame, text_col: str = "text", id_col: str =
 
 def drop_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """One row of each component of near-duplicates, with all its columns."""
-    groups = near_duplicate_groups(docs, text_col, id_col)
-    dropped = groups.filter("NOT kept").select(F.col("id.row").alias("_row"))
-    rows = docs.select(F.struct("*").alias("_doc"), F.monotonically_increasing_id().alias("_row"))
-    return rows.join(dropped, "_row", "left_anti").select("_doc.*")
+    rows = numbered_rows(docs)
+    dropped = _groups(rows, text_col, id_col).filter("NOT kept").select("id.row")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
 
 
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tessera.session import work_dir
 
@@ -16,3 +17,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     path = work_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered_rows(df: DataFrame) -> DataFrame:
+    """Every row of ``df`` as the struct ``doc``, stored with a number ``row`` of its own.
+
+    Row numbers depend on how a scan is split, which changes with the cores at hand.
+    Passes that must agree on them all read this one table.
+    """
+    return written(df.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered-rows")

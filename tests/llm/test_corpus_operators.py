@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import (
-    exact_dedup, language_id, line_dedup, mixing, near_duplicates, packing, quality, secrets, sharding, url_filters,
+    exact_dedup, language_id, line_dedup, mixing, near_duplicates, packing, quality, secrets, sharding, tables, url_filters,
 )
 from tessera.llm.vocabulary import ranked_words, tokenizer_json
 
@@ -167,6 +167,42 @@ def test_near_duplicate_components(docs, monkeypatch, crowd):
     assert {r.doc: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+@pytest.fixture()
+def regrouped_files(spark, docs, scratch_dir, monkeypatch):
+    """``docs`` in six files that scans group in another way after each stored table, as with other cores."""
+    docs.repartition(6, "doc_id").write.parquet(f"{scratch_dir}/docs")
+    turns, place = itertools.cycle([1, 6, 3]), tables.work_dir
+
+    def work_dir(session, name):
+        session.conf.set("spark.sql.files.minPartitionNum", next(turns))
+        return place(session, name)
+
+    monkeypatch.setattr(tables, "work_dir", work_dir)
+    yield spark.read.schema(docs.schema).parquet(f"{scratch_dir}/docs")
+    spark.conf.unset("spark.sql.files.minPartitionNum")
+
+
+def test_near_duplicates_when_scans_change(docs, regrouped_files):
+    groups = near_duplicates.near_duplicate_groups(docs).select("id.doc", "component_id").collect()
+    found = near_duplicates.near_duplicate_groups(regrouped_files).select("id.doc", "component_id").collect()
+    assert sorted(found) == sorted(groups)
+    component = {r.doc: r.component_id for r in groups}
+    kept = [component[r.doc_id] for r in near_duplicates.drop_near_duplicates(regrouped_files).collect()]
+    assert sorted(kept) == sorted(set(component.values()))
+
+
+def test_passages_when_scans_change(regrouped_files):
+    passage = made_up_texts()[-2]
+    found = line_dedup.delete_repeated_lines(regrouped_files).select("doc.text").collect()
+    assert sum(passage in (r.text or "") for r in found) == 1
+
+
+def test_mixed_words_when_scans_change(regrouped_files):
+    words = lambda rows: sum(len(WORD.findall(r.text or "")) for r in rows)
+    short = regrouped_files.filter("length(text) < 5000")
+    assert words(mixing.mix_documents(short).collect()) == pytest.approx(1.5 * words(short.collect()), abs=100)
+
+
 def test_common_shingle_counts():
     dice = np.random.default_rng(3)
     sets = [np.unique(dice.integers(0, 20000, n)).astype(np.uint32) for n in (1, 50, 9000, 15000, 15000)]
