@@ -29,13 +29,13 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]+")
+NAMES = r"(?:passw(?:or)?d|passphrase|pwd|secret|token|credentials?|(?:api|access|private)[_-]?key)"
 CONTEXT = re.compile(
-    r"""(?:passw(?:or)?d|passphrase|pwd|secret|token|credentials?|(?:api|access|private)[_-]?key)["']?"""
-    r"""(?:\x20*[:=]\x20*|\x20is\x20)["']?([^\s"'<>]+)""",
+    NAMES + r"""["']?(?:\x20*[:=]\x20*|\x20is\x20)["']?([^\s"'<>]+)""",
     re.ASCII | re.IGNORECASE,
 )
 # Texts without any of these hold nothing the patterns above could match.
-TRIGGER = r"[0-9a-f]{32}|AKIA|[:=]|(?i:passw|passphrase|pwd|secret|token|credential|key)[\"']? is "
+TRIGGER = rf"""[0-9a-f]{{32}}|AKIA|[:=]|(?i:{NAMES}["']?\x20is\x20)"""
 
 MIN_ASSIGNED, MIN_ACCESS, MIN_HEX = 8, 16, 32
 # A value needs at least 10**8 guesses, out of reach of throttled guessing.

@@ -90,6 +90,15 @@ def test_secrets():
     assert max(cheap) < 6 < secrets.log_guesses("x7$kQ9!vLp", words)
 
 
+def test_secrets_in_plain_sentences(spark):
+    # The credential is made up for the test.
+    names = ["password", "passwd", "Passphrase", "PWD", "secret", "token", "credential", "credentials", "api_key", "private-key"]
+    texts = [f"my {name} {verb} x7$kQ9!vLp" for name in names for verb in ("is", "IS")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, texts[r.doc_id][s.start : s.end]) for s in r.secrets] for r in secrets.scan_secrets(table, {}).collect()}
+    assert found == {i: [("guess", "x7$kQ9!vLp")] for i in range(len(texts))}
+
+
 def test_shards_keep_groups_and_balance(docs):
     rows = docs.withColumn("size", F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
     found = sharding.assign_shards(rows, "text", "size", 3).collect()
