@@ -1,8 +1,8 @@
 """URL filters: explicit rules, and a tree of path templates that extends them.
 
 Rules decide the hosts and paths they name. Other URLs are judged by their
-neighbours: per host, paths form a tree of segments in which rare segments (ids,
-page names) and segments whose labels look like their siblings' share one wildcard
+neighbours: per host, paths form a tree of segments in which segments whose labels
+look like their siblings', or are too few to tell (ids, page names), share one wildcard
 branch. A branch's purity is the share of bad URLs among its labelled ones, smoothed
 towards the branch above it, and URLs in branches of high purity are rejected. Labels
 may come from anywhere; by default the URLs that rules decide are the labelled ones.
@@ -33,11 +33,9 @@ RULES = [
     Rule("block", "com/de/"),
 ]
 
-# A segment keeps a branch of its own if it holds this share of its parent's URLs, so
-# a node has at most 20 such branches, and if its labels differ by so many standard errors.
-MIN_SHARE = 0.05
+# A segment keeps a branch of its own if its labels differ from its siblings' by so many
+# standard errors, and more where many siblings are compared.
 MIN_DEVIATION = 2.0
-MAX_DEPTH = 4
 # Each branch starts from its parent's purity, as if that many URLs had shown it.
 PRIOR_URLS = 10.0
 REJECT_PURITY = 0.9
@@ -66,62 +64,97 @@ def matching_rule(rules: list[Rule], host: Column, path: Column) -> Column:
     return found
 
 
+def _evidence() -> Column:
+    """How far a segment's labels are from its siblings', as a squared number of standard errors.
+
+    This is the likelihood ratio of the segment's own share of bad URLs to its parent's,
+    which also holds for a few labels and for very small shares.
+    """
+    rate = F.col("all_bad") / F.col("all_labelled")
+    gain = lambda n, expected: F.when(n > 0, n * F.ln(n / expected)).otherwise(0.0)
+    good = F.col("labelled") - F.col("bad")
+    return 2 * (gain(F.col("bad"), F.col("labelled") * rate) + gain(good, F.col("labelled") * (1 - rate)))
+
+
+def _judge_settled(rows: DataFrame) -> DataFrame:
+    """Follows URLs to their last segment below branches whose labels all agree.
+
+    No segment there can differ from its siblings, so each further level is one
+    wildcard, whose purity depends only on how many labelled URLs reach it.
+    """
+    lengths = rows.groupBy("template", "_left").agg(F.count("bad").alias("labelled"), F.max("bad").alias("bad"))
+    reached = lengths.groupBy("template").agg(
+        F.collect_list(F.struct("_left", "labelled")).alias("_lengths"),
+        F.coalesce(F.max("bad").cast("double"), F.lit(0.0)).alias("_label"),
+    )
+    weight = F.expr(
+        f"""aggregate(IF(_left > 0, sequence(1, _left), array()), 1D, (w, level) -> w * {PRIOR_URLS}D / ({PRIOR_URLS}D +
+        aggregate(_lengths, 0L, (n, x) -> n + IF(x._left >= level, x.labelled, 0L))))"""
+    )
+    weights = lengths.join(reached, "template").select("template", "_left", "_label", weight.alias("_weight"))
+    return rows.join(weights, ["template", "_left"]).withColumns(
+        {
+            "purity": F.col("_label") + (F.col("purity") - F.col("_label")) * F.col("_weight"),
+            "template": F.concat("template", F.repeat(F.lit("/*"), F.col("_left"))),
+        }
+    ).drop("_label", "_weight")
+
+
 def judge_by_template(urls: DataFrame) -> DataFrame:
     """Adds ``template`` and ``purity`` to rows of (host, path, bad).
 
     ``bad`` is true, false, or null where the URL has no label. ``template`` is the
-    host and the path with ``*`` for each generalised segment and everything below
-    ``MAX_DEPTH`` left out; ``purity`` lies between 0 and 1. Without any label it is 0.
+    host and the path with ``*`` for each generalised segment; ``purity`` lies between
+    0 and 1. Without any label it is 0.
 
     Each level counts a branch once per task before the shuffle, so a host with a
-    large share of all URLs is no burden, and joins the URLs to one row per branch.
+    large share of all URLs is no burden. Levels end where no branch has both good and
+    bad URLs; what lies below is judged in one step, however long the paths are.
     """
     bad = F.coalesce(F.avg(F.col("bad").cast("double")), F.lit(0.0))
     overall = urls.agg(bad).first()[0]
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    rows = urls.withColumns({"_segments": segments, "template": F.col("host"), "purity": F.lit(overall)})
-    for depth in range(MAX_DEPTH + 1):
+    template = F.coalesce("host", F.lit(""))
+    rows = urls.withColumns({"_segments": segments, "template": template, "purity": F.lit(overall)})
+    settled, depth = [], 0
+    while True:
         # Level 0 is the host itself; deeper levels look at one more path segment each.
-        segment = F.lit("") if depth == 0 else F.try_element_at("_segments", F.lit(depth))
-        rows = rows.withColumn("_segment", segment)
-        children = rows.filter("_segment IS NOT NULL").groupBy("template", "_segment").agg(
-            F.count(F.lit(1)).alias("n"),
-            F.count("bad").alias("labelled"),
-            F.count_if("bad").alias("bad"),
-            F.first("purity").alias("above"),
+        rows = rows.withColumn("_segment", F.get("_segments", F.lit(depth - 1)) if depth else F.lit(""))
+        children = rows.groupBy("template", "_segment").agg(
+            F.count("bad").alias("labelled"), F.count_if("bad").alias("bad"), F.first("purity").alias("above")
         )
         nodes = children.groupBy("template").agg(
-            F.sum("n").alias("all_n"), F.sum("labelled").alias("all_labelled"), F.sum("bad").alias("all_bad")
-        )
-        rate = F.col("all_bad") / F.greatest("all_labelled", F.lit(1))
-        error = F.sqrt(F.greatest(rate * (1 - rate), F.lit(1e-9)) / F.greatest("labelled", F.lit(1)))
-        differs = (F.col("labelled") > 0) & (
-            F.abs(F.col("bad") / F.greatest("labelled", F.lit(1)) - rate) > MIN_DEVIATION * error
+            F.sum("labelled").alias("all_labelled"),
+            F.sum("bad").alias("all_bad"),
+            F.count_if(F.col("labelled") > 0).alias("siblings"),
         )
-        own = (F.col("n") >= MIN_SHARE * F.col("all_n")) & differs if depth else F.lit(True)
-        branch = F.when(own, F.col("_segment")).otherwise("*")
-        branches = (
-            children.join(nodes, "template")
-            .groupBy("template", branch.alias("_branch"))
-            .agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"), F.first("above").alias("above"))
-            .withColumn("_purity", (F.col("bad") + PRIOR_URLS * F.col("above")) / (F.col("labelled") + PRIOR_URLS))
-            .groupBy("template")
-            .agg(F.map_from_entries(F.collect_list(F.struct("_branch", "_purity"))).alias("_branches"))
+        # The more siblings there are, the further one of them is off by chance.
+        needed = MIN_DEVIATION**2 + 2 * F.ln("siblings")
+        own = (F.col("labelled") > 0) & (_evidence() > needed) if depth else F.lit(True)
+        placed = children.join(nodes, "template").withColumn("_branch", F.when(own, F.col("_segment")).otherwise("*"))
+        branches = placed.groupBy("template", "_branch").agg(
+            ((F.sum("bad") + PRIOR_URLS * F.first("above")) / (F.sum("labelled") + PRIOR_URLS)).alias("_purity"),
+            ((F.sum("bad") > 0) & (F.sum("bad") < F.sum("labelled"))).alias("_mixed"),
         )
-        known = F.map_contains_key("_branches", F.coalesce("_segment", F.lit("")))
-        chosen = F.when(known, F.col("_segment")).otherwise("*")
-        moved = F.col("_segment").isNotNull()
-        deeper = F.concat_ws("/", "template", chosen) if depth else F.col("template")
-        rows = written(
-            rows.join(branches, "template", "left").withColumns(
-                {
-                    "purity": F.when(moved, F.try_element_at("_branches", chosen)).otherwise(F.col("purity")),
-                    "template": F.when(moved, deeper).otherwise(F.col("template")),
-                }
-            ).drop("_branches", "_segment"),
-            "url-templates",
+        chosen = placed.select("template", "_segment", "_branch").join(branches, ["template", "_branch"])
+        moved = rows.join(chosen, ["template", "_segment"]).withColumns(
+            {
+                "purity": F.col("_purity"),
+                "template": F.concat_ws("/", "template", "_branch") if depth else F.col("template"),
+                "_left": F.coalesce(F.size("_segments"), F.lit(0)) - depth,
+            }
         )
-    return rows.drop("_segments")
+        moved = written(moved.select(*urls.columns, "_segments", "template", "purity", "_left", "_mixed"), "url-templates")
+        onward = F.col("_mixed") & (F.col("_left") > 0)
+        settled.append(moved.filter(~onward))
+        rows, depth = moved.filter(onward).drop("_left", "_mixed"), depth + 1
+        if rows.isEmpty():
+            break
+    ended = settled[0]
+    for more in settled[1:]:
+        ended = ended.unionAll(more)
+    last = ended.filter("_mixed").unionAll(_judge_settled(ended.filter("NOT _mixed")).select(ended.columns))
+    return last.drop("_segments", "_left", "_mixed")
 
 
 def filter_urls(pages: DataFrame, url_col: str = "url", rules: list[Rule] = RULES) -> DataFrame:

@@ -247,6 +247,24 @@ def test_unlabelled_urls_follow_their_template(spark):
     assert all((r.purity > 0.9) == r.path.startswith("/bad") for r in judged)
 
 
+def test_small_sections_keep_their_verdict(spark):
+    sections = {"de": (40, True), "fr": (200, False), "en": (760, None), "ads": (20, True)}
+    rows = [("h", f"/{s}/{i}", bad) for s, (n, bad) in sections.items() for i in range(n)] + [("h", "/ads/new", None)]
+    judged = url_filters.judge_by_template(spark.createDataFrame(rows, "host string, path string, bad boolean")).collect()
+    assert len(judged) == len(rows)
+    assert {r.path for r in judged if r.purity >= 0.9} == {p for _, p, _ in rows if p.startswith(("/de/", "/ads/"))}
+
+
+def test_deep_segments_count(spark):
+    deep = "/a/b/c/d/e/f"
+    rows = [("h", f"{deep}/{kind}/{i}", None if i % 2 else kind == "bad") for kind in ("bad", "good") for i in range(100)]
+    rows.append(("h", "/x" * 300, None))
+    judged = url_filters.judge_by_template(spark.createDataFrame(rows, "host string, path string, bad boolean")).collect()
+    assert {r.template for r in judged if r.purity >= 0.9} == {"h" + "/*" * 6 + "/bad/*"}
+    assert all((r.purity >= 0.9) == ("/bad/" in r.path) for r in judged)
+    assert all(r.template.count("/") == r.path.count("/") for r in judged)
+
+
 def test_languages_of_unseen_texts(spark):
     english, german = "the of and to in is with that for was".split(), "der die und das mit nicht ist ein von zu".split()
     dice = random.Random(1)
