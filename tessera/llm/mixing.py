@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.tables import numbered_rows, written
@@ -27,13 +27,13 @@ TOTAL_SHARE = 1.5
 MOST_REPEATS = 2
 BLOCK_BITS = 6
 
-# Folds a block of documents, each with an id, its words and the probability p to be
-# taken, into the settled documents and one leftover. ``rise`` moves words to the
+# Folds a block of documents, each with a key for the random choices, an id, its words
+# and the probability p to be taken, into the settled documents and one leftover. ``rise`` moves words to the
 # leftover, otherwise they move to the next document; p * words stays the same in sum.
 _SETTLE_BLOCK = """
 aggregate(
   slice(docs, 2, size(docs)),
-  named_struct('id', docs[0].id, 'words', docs[0].words, 'p', docs[0].p,
+  named_struct('key', docs[0].key, 'id', docs[0].id, 'words', docs[0].words, 'p', docs[0].p,
                'done', cast(array() AS array<struct<id: bigint, taken: int>>)),
   (rest, doc) -> transform(
     transform(
@@ -41,13 +41,13 @@ aggregate(
         'up', least((1 - rest.p) * rest.words, doc.p * doc.words),
         'down', least(rest.p * rest.words, (1 - doc.p) * doc.words))),
       m -> named_struct('up', m.up, 'down', m.down,
-        'rise', pmod(xxhash64(rest.id, doc.id), 1048576) / 1048576D * (m.up + m.down) < m.down)),
+        'rise', pmod(xxhash64(rest.key, doc.key), 1048576) / 1048576D * (m.up + m.down) < m.down)),
     m -> CASE WHEN IF(m.rise, (1 - rest.p) * rest.words <= doc.p * doc.words,
                               rest.p * rest.words <= (1 - doc.p) * doc.words)
-      THEN named_struct('id', doc.id, 'words', doc.words,
+      THEN named_struct('key', doc.key, 'id', doc.id, 'words', doc.words,
         'p', doc.p + IF(m.rise, -m.up, m.down) / doc.words,
         'done', array_append(rest.done, named_struct('id', rest.id, 'taken', IF(m.rise, 1, 0))))
-      ELSE named_struct('id', rest.id, 'words', rest.words,
+      ELSE named_struct('key', rest.key, 'id', rest.id, 'words', rest.words,
         'p', rest.p + IF(m.rise, m.up, -m.down) / rest.words,
         'done', array_append(rest.done, named_struct('id', doc.id, 'taken', IF(m.rise, 0, 1))))
       END)[0])
@@ -94,6 +94,8 @@ def take_copies(
     rank_weights: tuple[float, ...] = RANK_WEIGHTS,
     total_share: float = TOTAL_SHARE,
     most_repeats: float = MOST_REPEATS,
+    id_col: str = "doc_id",
+    content: Column | None = None,
 ) -> DataFrame:
     """How often the mix takes each row.
 
@@ -101,8 +103,11 @@ def take_copies(
     one row per input row: ``doc`` (a struct of its columns), ``size``,
     ``source_size``, ``target`` of the source and the number of ``copies``. Words
     taken from a source come within a short document of its target. Rows without
-    words never matter for it and get the whole part of the average. The result
-    depends only on the rows' order in the input, not on chance.
+    words never matter for it and get the whole part of the average.
+
+    The choices follow from ``id_col``, so the same rows in any order and layout give
+    the same result. Rows that share an id, or have none, are told apart by source,
+    size and ``content``, by default a hash of all columns.
     """
     source = F.col(f"`{source_col}`").cast("string")
     rows = written(
@@ -111,6 +116,8 @@ def take_copies(
             F.monotonically_increasing_id().alias("_id"),
             F.when(source.isNull(), "1").otherwise(F.concat(F.lit("0"), source)).alias("_source"),
             size.cast("long").alias("size"),
+            F.col(f"`{id_col}`").cast("string").alias("_name"),
+            (F.xxhash64(F.struct("*").cast("string")) if content is None else content).alias("_content"),
         ),
         "mix-rows",
     )
@@ -125,24 +132,29 @@ def take_copies(
                              F.greatest(average - whole, F.lit(0.0)).alias("_p"))
 
     # Documents of similar length trade first, so that few long ones are left at the end.
-    left = rows.filter("size > 0").join(sources.filter("_p > 0"), "_source").select(
+    same = ["_name", "_source", "size"]
+    repeat = F.row_number().over(Window.partitionBy(*same).orderBy("_content", "_id"))
+    keyed = rows.filter("size > 0").withColumn("_key", F.xxhash64(*same, repeat))
+    left = keyed.join(sources.filter("_p > 0"), "_source").select(
         "_source",
         F.floor(F.log2("size")).cast("int").alias("_class"),
-        F.struct(F.col("_id").alias("id"), F.col("size").cast("double").alias("words"), F.col("_p").alias("p")).alias("_doc"),
+        F.struct(
+            F.col("_key").alias("key"), F.col("_id").alias("id"), F.col("size").cast("double").alias("words"), F.col("_p").alias("p")
+        ).alias("_doc"),
     )
     largest = left.groupBy("_source", "_class").count().agg(F.max("count")).first()[0] or 0
     bits = max(0, math.ceil(math.log2(max(1, largest / 2**BLOCK_BITS))))
     settled = []
     while True:
-        block = F.shiftrightunsigned(F.xxhash64("_doc.id"), 64 - bits) if bits else F.lit(0)
+        block = F.shiftrightunsigned(F.xxhash64("_doc.key"), 64 - bits) if bits else F.lit(0)
         blocks = left.groupBy("_source", "_class", block.alias("_block")).agg(F.sort_array(F.collect_list("_doc")).alias("docs"))
         folded = written(blocks.select("_source", "_class", F.expr(_SETTLE_BLOCK).alias("_rest")), "mix-blocks")
         settled.append(folded.select(F.inline("_rest.done")))
-        left = folded.select("_source", "_class", F.struct("_rest.id", "_rest.words", "_rest.p").alias("_doc"))
+        left = folded.select("_source", "_class", F.struct("_rest.key", "_rest.id", "_rest.words", "_rest.p").alias("_doc"))
         if not bits:
             break
         bits = max(0, bits - BLOCK_BITS)
-    by_length = F.reverse(F.array_sort(F.collect_list(F.struct("_doc.words", "_doc.id", "_doc.p"))))
+    by_length = F.reverse(F.array_sort(F.collect_list(F.struct("_doc.words", "_doc.key", "_doc.id", "_doc.p"))))
     last = left.groupBy("_source").agg(by_length.alias("docs")).select(F.expr(_SETTLE_LAST).alias("_rest"))
     settled.append(last.select(F.inline("_rest.done")))
     chosen = settled[0]
@@ -161,12 +173,17 @@ def count_words(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
 
 
-def mix_documents(docs: DataFrame, text_col: str = "text", source_col: str = "source") -> DataFrame:
+def mix_documents(
+    docs: DataFrame, text_col: str = "text", source_col: str = "source", id_col: str = "doc_id"
+) -> DataFrame:
     """The mixed corpus: every row of ``docs`` as often as the mix takes it."""
     rows = numbered_rows(docs)
     text, source = F.col("doc").getField(text_col), F.col("doc").getField(source_col)
-    sized = rows.select("row", source.alias("source"), count_words(text).alias("words"))
-    copies = take_copies(sized, F.col("words")).filter("copies > 0").select("doc.row", "copies")
+    sized = rows.select(
+        "row", F.col("doc").getField(id_col).alias("doc_id"), source.alias("source"), count_words(text).alias("words"),
+        F.xxhash64(F.col("doc").cast("string")).alias("content"),
+    )
+    copies = take_copies(sized, F.col("words"), content=F.col("content")).filter("copies > 0").select("doc.row", "copies")
     repeated = rows.join(copies, "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return repeated.select("doc.*")
 

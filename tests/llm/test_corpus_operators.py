@@ -128,6 +128,16 @@ def test_mix_meets_targets_and_repeats(spark):
     assert all(abs(taken[s] - t) <= 60 for s, t in targets.items())
 
 
+def test_mix_is_the_same_in_any_layout(spark):
+    dice = random.Random(4)
+    ids = lambda i: None if i % 7 == 0 else i // 2  # most ids occur twice
+    rows = [(ids(i), "ab"[i % 2], " ".join(dice.choices("xyz", k=dice.randint(1, 30)))) for i in range(600)]
+    table = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    layouts = [table.coalesce(1), table.repartition(5, "text")]
+    mixes = [Counter(map(tuple, mixing.mix_documents(x).collect())) for x in layouts]
+    assert mixes[0] == mixes[1]
+
+
 def test_packing_round_trip(docs):
     from tokenizers import Tokenizer
 
