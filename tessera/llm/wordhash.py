@@ -48,15 +48,18 @@ def mix(h: np.ndarray) -> np.ndarray:
 class TextSlice:
     """Some consecutive texts: ``data`` is their bytes, ``offsets`` their bounds.
 
+    ``recode`` maps each byte to the one that takes its place before words are found.
     ``starts`` and ``ends`` bound each word in bytes and ``word_bounds`` bounds
     each text's words, so text i has words word_bounds[i] .. word_bounds[i + 1].
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False):
-        self.data = _LOWER[data] if lower else data
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, lower: bool = False, recode: np.ndarray | None = None):
+        if lower:
+            recode = _LOWER
+        self.data = data if recode is None else recode[data]
         self.offsets = offsets
         size = len(data)
-        space = _SPACE[data]
+        space = _SPACE[self.data]
         cut = np.zeros(size + 1, dtype=bool)  # texts meet here, so words end and start
         cut[offsets] = True
         before, behind = cut[:-1].copy(), cut[1:].copy()
@@ -162,7 +165,7 @@ class WordMemory:
         return self.values[places]
 
 
-def text_slices(texts: pa.Array, lower: bool = False) -> Iterator[TextSlice]:
+def text_slices(texts: pa.Array, lower: bool = False, recode: np.ndarray | None = None) -> Iterator[TextSlice]:
     """Slices that cover every text in order; a null counts as an empty text."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
@@ -174,5 +177,5 @@ def text_slices(texts: pa.Array, lower: bool = False) -> Iterator[TextSlice]:
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, side="right")) - 1)
         end = min(end, len(texts))
-        yield TextSlice(content[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], lower)
+        yield TextSlice(content[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], lower, recode)
         row = end
