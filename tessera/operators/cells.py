@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.neighbours import with_neighbour
+
 CELL_KEY = ("row_key", "family", "qualifier")
 
 
@@ -106,6 +108,27 @@ def scan_report(scan: DataFrame, name: str = "count") -> DataFrame:
     )
 
 
+DAY_MS = 86_400_000
+
+
+def cell_history(writes: DataFrame, stretch: int = DAY_MS) -> DataFrame:
+    """Which value each cell held from when to when: the cell, value, valid_from and valid_to.
+
+    A period begins with the version that brought its value and ends, exclusively, with
+    the next one that changed it; the current period has no end. Of writes with the same
+    version the greatest value counts. Histories are put in order in stretches of
+    ``stretch`` versions and joined at the seams, so a cell that takes most writes is
+    spread over many tasks.
+    """
+    keys = list(CELL_KEY)
+    versions = writes.groupBy(*keys, "version").agg(F.max("value").alias("value"))
+    block = F.call_function("div", F.col("version"), F.lit(stretch).cast("long"))
+    before = with_neighbour(versions, keys, "version", block, ["value"], "_before")
+    changes = before.where(F.col("_before").isNull() | (F.col("_before.value") != F.col("value"))).drop("_before")
+    ended = with_neighbour(changes, keys, "version", block, ["version"], "_next", after=True)
+    return ended.select(*keys, "value", F.col("version").alias("valid_from"), F.col("_next.version").alias("valid_to"))
+
+
 def version_conflicts(writes: DataFrame) -> DataFrame:
     """Cells whose newest version was written with more than one distinct value.
 

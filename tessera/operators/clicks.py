@@ -8,6 +8,9 @@ tokens cannot be parsed: it is set aside, or fails the job in strict mode.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
@@ -48,6 +51,32 @@ def click_fields(lines: DataFrame, strict: bool = False, report: Observation | N
     )
 
 
+def whole_clicks(lines: DataFrame, report: Observation | None = None) -> DataFrame:
+    """Clicks with all five fields: ts_ms (bigint), province, city, user_id and ad_id.
+
+    A line counts if none of its first five tokens is empty and the first is an integer
+    of 64 bits; in other lines fields are missing or shifted. ``report``, if given,
+    receives the numbers of ``clicks`` and ``left_out`` lines from the same pass.
+    """
+    staged = _staged(lines, strict=False)
+    fields = [nth_of_trimmed(F.col("t"), i).alias(name) for i, name in enumerate(FIELD_NAMES)]
+    parsed = staged.select("n", *fields).withColumn("ts_ms", parse_signed_long(F.col("ts_ms")))
+    filled = [F.col(name) != "" for name in FIELD_NAMES[1:]]
+    is_click = (F.col("n") >= MIN_FIELDS) & F.col("ts_ms").isNotNull() & reduce(and_, filled)
+    parsed = parsed.withColumn("_click", F.coalesce(is_click, F.lit(False)))
+    if report is not None:
+        parsed = parsed.observe(report, F.count_if("_click").alias("clicks"), F.count_if(~F.col("_click")).alias("left_out"))
+    return parsed.where("_click").select(*FIELD_NAMES)
+
+
+def named_fields(lines: DataFrame) -> DataFrame:
+    """The five fields of every line with at least five tokens, all as exact text."""
+    t = F.col("t")
+    return _staged(lines, strict=False).where(F.col("n") >= MIN_FIELDS).select(
+        *[nth_of_trimmed(t, i).alias(name) for i, name in enumerate(FIELD_NAMES)]
+    )
+
+
 def short_lines(lines: DataFrame) -> DataFrame:
     """Lines with fewer than five tokens: value as stored and its token count."""
     return lines.select("value", token_count(F.col("value"), " ").alias("tokens")).where(F.col("tokens") < MIN_FIELDS)

@@ -183,6 +183,19 @@ def relay_rows(messages: DataFrame, target_topic: str) -> DataFrame:
     return messages.select("key", "value", F.lit(target_topic).alias("topic"))
 
 
+def compact(messages: DataFrame) -> DataFrame:
+    """The latest message of each key: topic, partition, key, value, offset, timestamp.
+
+    The highest offset of a key in its topic partition wins. A null value deletes the key,
+    and messages without a key are left out. The result can stand in for the messages it
+    came from: compacting it together with newer messages gives the same as compacting
+    all of them at once. Older messages of a key are dropped before the shuffle.
+    """
+    latest = F.max(F.struct("offset", "value", "timestamp"))
+    keyed = messages.where(F.col("key").isNotNull()).groupBy(*PART_KEY, "key").agg(latest.alias("_m"))
+    return keyed.where(F.col("_m.value").isNotNull()).select(*PART_KEY, "key", "_m.value", "_m.offset", "_m.timestamp")
+
+
 def retried_messages(messages: DataFrame) -> DataFrame:
     """Messages repeating the key and value of the message just before them.
 

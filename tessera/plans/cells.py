@@ -113,6 +113,11 @@ def cell_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.version_conflicts(_writes(spark, tables_dir))
 
 
+def keyed_cell_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The value of each cell over time: row_key, family, qualifier, value, valid_from, valid_to."""
+    return cells.cell_history(_writes(spark, tables_dir))
+
+
 def scan_partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many partitions a scan of the write log has and the rows in each."""
     return layout.partition_profile(_writes(spark, tables_dir))
@@ -176,3 +181,11 @@ FROM cell_puts p JOIN n ON p.row_key = n.row_key AND p.family = n.family AND p.q
                         AND p.version = n.version
 GROUP BY ALL HAVING count(DISTINCT p.value) > 1
 """
+
+KEYED_CELL_HISTORY_SQL = """
+WITH v AS (SELECT row_key, family, qualifier, version, max(value) AS value FROM cell_puts GROUP BY ALL),
+b AS (SELECT *, lag(value) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS before FROM v)
+SELECT row_key, family, qualifier, value, version AS valid_from,
+       lead(version) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS valid_to
+FROM b WHERE before IS NULL OR before <> value
+"""

@@ -7,29 +7,46 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import nth_of_trimmed, parse_signed_long, token_count
-from tessera.operators import clicks
+from tessera.operators import audiences, clicks
+from tessera.operators.aggregates import Concentration, register_aggregate
 from tessera.plans.sql import SPACE_TOKENS
 from tessera.session import work_dir
 from tessera.sinks.cells import append_cells, read_cells
+from tessera.sinks.requests import FolderReceiver, Receiver, send_requests
 from tessera.sources.files import read_table
 
 TABLE = "ad_click_lines"
 
+AD_REGIONAL_CONCENTRATION_REPORT = """
+WITH counts AS (
+  SELECT ad_id, province, count(*) AS clicks FROM ad_clicks GROUP BY ad_id, province
+), totals AS (
+  SELECT ad_id, sum(clicks) AS clicks, count(*) AS provinces FROM counts GROUP BY ad_id
+), spread AS (
+  SELECT ad_id, concentration(clicks) AS concentration FROM counts GROUP BY ad_id
+)
+SELECT ad_id, clicks, provinces, concentration FROM totals JOIN spread USING (ad_id)
+"""
+
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, TABLE).select("value")
 
 
-def rank_ads(lines: DataFrame, k: int = 3, strict: bool = False) -> tuple[DataFrame, Observation]:
+def rank_ads(lines: DataFrame, k: int = 3, strict: bool = False, report: Observation | None = None) -> tuple[DataFrame, Observation]:
     """Top ``k`` ads per province, with an observation of lines and short lines left out."""
-    report = Observation()
+    report = report or Observation()
     fields = clicks.click_fields(lines, strict=strict, report=report)
     return clicks.top_ads(clicks.pair_counts(fields), k), report
 
 
-def top_ads_per_province(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top three ads by clicks in each province: province, rnk, ad_id, clicks."""
-    return rank_ads(_lines(spark, tables_dir))[0]
+def top_ads_per_province(spark: SparkSession, tables_dir: str, report: Observation | None = None) -> DataFrame:
+    """Top three ads by clicks in each province: province, rnk, ad_id, clicks.
+
+    After the first action on the result, ``report.get`` holds the number of ``lines``
+    and of ``short_lines``, which were left out.
+    """
+    return rank_ads(_lines(spark, tables_dir), report=report)[0]
 
 
 def top_ads_per_province_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -62,6 +79,45 @@ def hourly_top_ads_per_province(spark: SparkSession, tables_dir: str) -> DataFra
     return clicks.hourly_top_ads(clicks.click_fields(_lines(spark, tables_dir)), 3)
 
 
+def user_click_sessions(
+    spark: SparkSession, tables_dir: str, gap: int = audiences.SESSION_GAP_MS, report: Observation | None = None
+) -> DataFrame:
+    """Visits of each user: user_id, session_start, session_end, clicks, ads.
+
+    A pause of at least ``gap`` milliseconds ends a visit. After the first action on the
+    result, ``report.get`` holds the numbers of ``clicks`` and of ``left_out`` lines.
+    """
+    return audiences.click_sessions(clicks.whole_clicks(_lines(spark, tables_dir), report or Observation()), gap)
+
+
+def related_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each ad the three with the most similar users: ad_id, rnk, related_ad, common_users, similarity."""
+    return audiences.related_ads(clicks.whole_clicks(_lines(spark, tables_dir)))
+
+
+def ad_regional_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly each ad's clicks concentrate on few provinces: ad_id, clicks, provinces, concentration.
+
+    The report is plain SQL over the view ``ad_clicks``; ``concentration`` is an aggregate
+    of this library, registered under that name.
+    """
+    clicks.named_fields(_lines(spark, tables_dir)).createOrReplaceTempView("ad_clicks")
+    register_aggregate(spark, "concentration", Concentration())
+    return spark.sql(AD_REGIONAL_CONCENTRATION_REPORT)
+
+
+def click_export(spark: SparkSession, tables_dir: str, b: int = 1000, receiver: Receiver | None = None) -> DataFrame:
+    """The click log as a receiver holds it after delivery in requests of at most ``b`` clicks.
+
+    ``receiver`` is any ``Receiver``; the default one keeps the requests as files. Returns
+    what a receiver that can be read holds: request_id, position and the five fields.
+    """
+    receiver = receiver or FolderReceiver(work_dir(spark, "click_export"))
+    rows = clicks.named_fields(_lines(spark, tables_dir))
+    send_requests(rows, receiver, b)
+    return receiver.read(spark, rows.schema)
+
+
 def click_log_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines with fewer than five tokens: value, tokens."""
     return clicks.short_lines(_lines(spark, tables_dir))
@@ -171,3 +227,38 @@ SELECT hour, province,
        ad_id, clicks
 FROM c QUALIFY rnk <= 3
 """
+
+_CLICKS = f"""
+SELECT TRY_CAST(tok[1] AS BIGINT) AS ts_ms, tok[4] AS user_id, tok[5] AS ad_id
+FROM (SELECT {SPACE_TOKENS} AS tok FROM ad_click_lines)
+WHERE len(tok) >= 5 AND tok[2] <> '' AND tok[3] <> '' AND tok[4] <> '' AND tok[5] <> ''
+  AND regexp_full_match(tok[1], '-?[0-9]+') AND TRY_CAST(tok[1] AS BIGINT) IS NOT NULL
+"""
+
+USER_CLICK_SESSIONS_SQL = f"""
+WITH c AS (SELECT *, lag(ts_ms) OVER (PARTITION BY user_id ORDER BY ts_ms) AS before FROM ({_CLICKS})),
+v AS (SELECT *, sum(CASE WHEN before IS NULL OR ts_ms - before >= 1800000 THEN 1 ELSE 0 END)
+                OVER (PARTITION BY user_id ORDER BY ts_ms) AS visit FROM c)
+SELECT user_id, min(ts_ms) AS session_start, max(ts_ms) AS session_end, CAST(count(*) AS BIGINT) AS clicks,
+       CAST(count(DISTINCT ad_id) AS BIGINT) AS ads
+FROM v GROUP BY user_id, visit
+"""
+
+RELATED_ADS_SQL = f"""
+WITH s AS (SELECT DISTINCT user_id, ad_id FROM ({_CLICKS})),
+n AS (SELECT ad_id, count(*) AS users FROM s GROUP BY ad_id),
+p AS (SELECT a.ad_id, b.ad_id AS related_ad, count(*) AS common_users
+      FROM s a JOIN s b ON a.user_id = b.user_id AND a.ad_id <> b.ad_id GROUP BY ALL)
+SELECT p.ad_id, CAST(row_number() OVER (PARTITION BY p.ad_id ORDER BY
+         common_users / CAST(x.users + y.users - common_users AS DOUBLE) DESC, related_ad) AS INTEGER) AS rnk,
+       related_ad, CAST(common_users AS BIGINT) AS common_users,
+       common_users / CAST(x.users + y.users - common_users AS DOUBLE) AS similarity
+FROM p JOIN n x ON p.ad_id = x.ad_id JOIN n y ON related_ad = y.ad_id QUALIFY rnk <= 3
+"""
+
+AD_REGIONAL_CONCENTRATION_SQL = f"""
+WITH c AS ({_COUNTS}), t AS (SELECT ad_id, sum(clicks) AS total FROM c GROUP BY ad_id)
+SELECT c.ad_id, CAST(sum(clicks) AS BIGINT) AS clicks, CAST(count(*) AS BIGINT) AS provinces,
+       sum((clicks / CAST(total AS DOUBLE)) ** 2) AS concentration
+FROM c JOIN t ON c.ad_id = t.ad_id GROUP BY c.ad_id
+"""

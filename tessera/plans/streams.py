@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from tessera.operators import messages as msg
 from tessera.session import ensure_checkpoint_dir, work_dir
+from tessera.sinks.requests import FolderReceiver
 from tessera.sources.files import read_table, table_path
 from tessera.sources.streams import MESSAGE_SCHEMA, line_table_stream, message_table_stream, stream_path
 from tessera.streaming import pipelines
@@ -161,6 +162,24 @@ def topic_word_count(spark: SparkSession, tables_dir: str, preview_rows: int = 1
     return pipelines.read_counts(spark, f"{root}/counts")
 
 
+def running_totals_to_cells(spark: SparkSession, tables_dir: str, preview_rows: int = 10) -> DataFrame:
+    """Running word totals of topic pageviews as cells: row_key (the word), family, qualifier, value.
+
+    The topic is read as a stream from the earliest offset. Every batch sends its new
+    totals to the table of cells in requests of at most 1,000 and prints the first ones.
+    """
+    root = work_dir(spark, "running_totals_to_cells")
+    stream = _message_stream(spark, tables_dir).where(F.col("topic") == WORD_TOPIC)
+    store = FolderReceiver(f"{root}/cells")
+    pipelines.run_to_end(pipelines.start_running_totals(stream, store, f"{root}/checkpoint", preview_rows=preview_rows))
+    return pipelines.current_totals(spark, store).drop("version")
+
+
+def topic_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current state of all topics, one row per live key: topic, partition, key, value, offset, timestamp."""
+    return msg.compact(_messages(spark, tables_dir))
+
+
 def multi_topic_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts per 5-second batch and topic over three topics."""
     return msg.batch_word_counts(_topic(spark, tables_dir, TOPICS), TOPIC_SECONDS, by_topic=True)
@@ -412,3 +431,17 @@ SELECT topic, CAST(count(*) AS BIGINT) AS messages, CAST(count(DISTINCT "partiti
        CAST(max(octet_length(value)) AS BIGINT) AS max_value_bytes
 FROM topic_messages GROUP BY topic
 """
+
+RUNNING_TOTALS_TO_CELLS_SQL = """
+SELECT word AS row_key, 'info' AS family, 'count' AS qualifier, CAST(count(*) AS VARCHAR) AS value
+FROM (SELECT unnest(string_split(decode(value), ' ')) AS word FROM topic_messages
+      WHERE topic = 'pageviews' AND value IS NOT NULL)
+WHERE word <> '' GROUP BY word
+"""
+
+TOPIC_COMPACTION_SQL = """
+SELECT topic, "partition", key, value, "offset", "timestamp" FROM (
+  SELECT *, row_number() OVER (PARTITION BY topic, "partition", key ORDER BY "offset" DESC) AS age
+  FROM topic_messages WHERE key IS NOT NULL
+) WHERE age = 1 AND value IS NOT NULL
+"""

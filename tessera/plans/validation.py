@@ -33,18 +33,21 @@ def checkpointed_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.checkpoint(eager=True)
 
 
-def observe_age_total(records: DataFrame) -> tuple[DataFrame, Observation]:
+def observe_age_total(records: DataFrame, total: Observation | None = None) -> tuple[DataFrame, Observation]:
     """The records unchanged, with ``age_total`` gathered from the same pass.
 
     The observation is filled in when an action runs over the returned rows.
     """
-    total = Observation()
+    total = total or Observation()
     return records.observe(total, F.sum("age").alias("age_total")), total
 
 
-def observed_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every person record unchanged; the side total of ages is observed on the way."""
-    return observe_age_total(read_table(spark, tables_dir, PEOPLE))[0]
+def observed_sum(spark: SparkSession, tables_dir: str, report: Observation | None = None) -> DataFrame:
+    """Every person record unchanged; the side total of ages is observed on the way.
+
+    After the first action on the result, ``report.get["age_total"]`` holds the total.
+    """
+    return observe_age_total(read_table(spark, tables_dir, PEOPLE), report)[0]
 
 
 _VALID = """

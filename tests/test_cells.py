@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from tessera.operators import cells
@@ -128,3 +130,24 @@ def test_partition_profile_accounts_for_every_row(spark, sf001):
     assert sum(r.rows for r in rows) == df.count()
     assert {r.partitions for r in rows} == {5}
     assert all(0 <= r.partition < 5 for r in rows)
+
+
+def test_history_is_the_same_however_it_is_cut(spark):
+    # Writes made up for the test: one cell takes most of them, values return after others.
+    dice = random.Random(6)
+    writes = [(dice.choice(["hot", "hot", "hot", "k1", "k2"]), "info", "q", dice.choice(["", "a", "b"]), dice.randint(-20, 300)) for _ in range(900)]
+    newest = {}
+    for row, _, _, value, version in writes:
+        newest[row, version] = max(value, newest.get((row, version), value))
+    expected = []
+    for row in {r for r, _ in newest}:
+        history = sorted((version, value) for (r, version), value in newest.items() if r == row)
+        starts = [history[0]] + [b for a, b in zip(history, history[1:]) if a[1] != b[1]]
+        ends = [version for version, _ in starts[1:]] + [None]
+        expected += [(row, "info", "q", value, version, end) for (version, value), end in zip(starts, ends)]
+    table = spark.createDataFrame(writes, "row_key string, family string, qualifier string, value string, version long")
+    for stretch in (1, 7, 100, 10**6):
+        found = cells.cell_history(table.repartition(3), stretch)
+        assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
+    current = {(r.row_key, r.value) for r in cells.current_cells(table).collect()}
+    assert current == {(row, value) for row, _, _, value, _, end in expected if end is None}

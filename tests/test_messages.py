@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from tessera.operators import messages as msg
 from tessera.operators.ranking import dense_index
+from tests.compare import spark_rows
 from tests.messages_fixture import T0, message, messages_df
 
 PROGRESS_SCHEMA = "group_id string, topic string, partition int, batch_id long, from_offset long, until_offset long, committed_at timestamp"
@@ -192,3 +195,21 @@ def test_audit_breaks_across_days(spark):
     )
     row = msg.audit_progress(saved).first()
     assert (row.ranges, row.empty_ranges, row.breaks, row.first_offset, row.position) == (4, 1, 1, 0, 30)
+
+
+def test_compacting_in_two_steps_equals_compacting_at_once(spark):
+    # Messages made up for the test, with deleted and returning keys.
+    dice = random.Random(2)
+    value = lambda: dice.choice([None, "", "x", "y"])
+    key = lambda: dice.choice([None, b"", b"a", b"b", b"\xff", b"c"])
+    rows = [message("t", p, o, value(), dice.randint(0, 50), key=key()) for p in range(3) for o in range(60)]
+    whole = spark_rows(msg.compact(messages_df(spark, rows)))
+    latest = {}
+    for k, v, topic, partition, offset, at, _ in rows:
+        if k is not None:
+            latest[topic, partition, k] = (v, offset, at)
+    assert whole == Counter((*k, *m) for k, m in latest.items() if m[0] is not None)
+    for cut in (0, 13, 59):
+        older = msg.compact(messages_df(spark, [r for r in rows if r[4] <= cut]))
+        newer = messages_df(spark, [r for r in rows if r[4] > cut]).select(older.columns)
+        assert spark_rows(msg.compact(older.unionByName(newer))) == whole
