@@ -13,6 +13,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -129,6 +130,12 @@ class DocumentTokenizer:
             yield ids[a:b]
 
 
+@lru_cache(maxsize=1)
+def _kept_tokenizer(spec: str) -> DocumentTokenizer:
+    """The tokenizer with the words it remembers, which a Python worker keeps from task to task."""
+    return DocumentTokenizer(spec)
+
+
 def token_pieces(docs: DataFrame, spec: str, text_col: str = "text", id_col: str = "doc_id", keep_ids: bool = False) -> DataFrame:
     """Every document's tokens and an end token, cut into pieces of at most one sequence.
 
@@ -142,7 +149,7 @@ def token_pieces(docs: DataFrame, spec: str, text_col: str = "text", id_col: str
     names = ["_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * keep_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = DocumentTokenizer(shared.value)
+        tokenizer = _kept_tokenizer(shared.value)
         end = np.array([END_OF_DOCUMENT], dtype=np.uint32)
         for batch in batches:
             row = 0
