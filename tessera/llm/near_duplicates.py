@@ -37,6 +37,7 @@ MOST_FREQUENT = 1 << 20
 RANGE_DOCUMENTS = 4096
 FILTER_BITS = 1 << 27
 STAR_ROUNDS = 2
+HELD_SHINGLES = 1 << 20
 # More sets than this at one key are compared in blocks, not as rows of pairs. A block
 # holds about so many sets, or fewer when they are long. Neither changes the result.
 CROWD = 64
@@ -122,13 +123,21 @@ def _in_ranges(values: np.ndarray, data: np.ndarray, ranges: int) -> pa.RecordBa
 def frequent_shingles(texts: DataFrame, ranges: int) -> np.ndarray:
     """The upper 32 bits of the hashes of all frequent shingles, in order."""
 
+    def dealt(held: list[np.ndarray]) -> pa.RecordBatch:
+        found, n = np.unique(np.concatenate(held), return_counts=True)
+        found = np.repeat(found, np.minimum(n, FREQUENT))  # more would change nothing
+        return _in_ranges(found.astype(np.uint64) << np.uint64(32), found, ranges)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
         for batch in batches:
-            grams = [sets.grams for sets in _sets(batch.column(1))]
-            if grams:
-                found, n = np.unique((np.concatenate(grams) >> np.uint64(32)).astype(np.uint32), return_counts=True)
-                found = np.repeat(found, np.minimum(n, FREQUENT))  # more would change nothing
-                yield _in_ranges(found.astype(np.uint64) << np.uint64(32), found, ranges)
+            for sets in _sets(batch.column(1)):
+                held.append((sets.grams >> np.uint64(32)).astype(np.uint32))
+                if sum(map(len, held)) > HELD_SHINGLES:
+                    yield dealt(held)
+                    held = []
+        if held:
+            yield dealt(held)
 
     def merge(table: pa.Table) -> pa.Table:
         data = np.concatenate([np.frombuffer(b.as_py(), dtype=np.uint32) for b in table["data"]])
