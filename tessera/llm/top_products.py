@@ -231,8 +231,10 @@ def largest_products(
     total = queries.count()
     blocks = max(1, min(BLOCKS, total // FIRST_LOOK), -(-total // BLOCK_QUERIES))
     slices = max(LEAST_SLICES, -(-keyed.count() // SLICE_VECTORS))
-    queries = queries.repartitionByRange(blocks, "pivot", "away", "id").withColumn("block", F.spark_partition_id().cast("long"))
+    queries = queries.repartitionByRange(blocks, "pivot", "away", "id").withColumn("dealt", F.spark_partition_id())
     queries = written(queries, "query-blocks")
+    ranges = (queries.agg(F.max("dealt")).first()[0] or 0) + 1  # a session may make more of them than asked for
+    queries = queries.withColumn("block", F.floor(F.col("dealt") * blocks / ranges).cast("long"))
     rings = "block long, pivot long, near double, far double, reach double"
     rings = written(queries.groupBy("block").applyInArrow(_first_look(pivots, count), rings), "query-rings")
 

@@ -172,7 +172,7 @@ def compress_vectors(
         raise ValueError(f"vectors of {size} components cannot be cut into {parts} equal parts")
     first = vectors.select(vector_col).orderBy(F.col(id_col).asc_nulls_last(), vector_col).limit(entries).toArrow()
     books = integer_matrix(first.column(0), size, scale) if size else np.zeros((0, parts), np.int64)
-    books = books.reshape(len(books), parts, -1).transpose(1, 0, 2)
+    books = books.reshape(len(books), parts, size // parts).transpose(1, 0, 2)
     state = written(_first_codes(vectors, vector_col, books, scale), "vector-codes")
     for _ in range(rounds):
         last, books = books, _moved_entries(state, books) if size else books
