@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.llm.tables import sparing
 from tessera.session import work_dir
 from tessera.sources.files import read_table
 
@@ -81,7 +82,8 @@ def equal_text_groups(
             (alone | (F.col("_row") == F.col("_top_row"))).alias("kept"),
         )
         path = f"{folder}/from-{start}"
-        level.write.partitionBy("_open").parquet(path)
+        with sparing(spark):
+            level.write.partitionBy("_open").parquet(path)
         schema = T.StructType([T.StructField(f.name, f.dataType) for f in level.schema])
         written = spark.read.schema(schema).parquet(path)
         closed.append(written.filter("NOT _open").select("doc", "keep_id", "group_size", "kept"))

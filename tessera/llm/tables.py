@@ -2,11 +2,44 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import work_dir
 
+SPARING = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
+}
+SPLITS = "spark.sql.files.minPartitionNum"
+
+
+@contextmanager
+def sparing(spark: SparkSession) -> Iterator[None]:
+    """Settings for the queries of a long job that run inside this block.
+
+    Spark deletes a query's shuffle files when it ends; otherwise they stay until the
+    garbage collector of Spark's driver finds them unused, and pile up on the executors'
+    disks. Whole texts reach Python in small batches, which keeps the workers small. All
+    scans of a table in one query split it alike, even if cores come or go meanwhile, so
+    row numbers made in each of them agree.
+    """
+    settings = SPARING | {SPLITS: spark.conf.get(SPLITS, None) or str(spark.sparkContext.defaultParallelism)}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` stored as Parquet under ``spark.checkpoint.dir`` and read back.
@@ -15,7 +48,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     cost no recomputation and row ids made before the write stay fixed.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    with sparing(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
