@@ -9,13 +9,13 @@ word counts for all its segmentations in proportion to their probability.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,13 +26,12 @@ from tessera.sources.files import read_table
 VOCABULARY = "piece_bpe_32k.model"
 # The model is fitted to about this many labelled texts of each language.
 SAMPLE_TEXTS = 500
-LONGEST_PIECE = 8
 ITERATIONS = 2
 SMOOTHING = 0.1
 UNKNOWN_CHAR = 1e-7
 UNDETERMINED = "und"
 
-_LETTERS = re.compile(r"[^\W\d_]{1,64}")  # longer runs of letters are scored in parts
+_LETTERS = regex.compile(r"\p{L}{1,64}")  # longer runs of letters are scored in parts
 _START = "▁"  # marks the beginning of a word in the vocabulary
 
 
@@ -41,7 +40,7 @@ def _fold(hashes: np.ndarray, chars: np.ndarray) -> np.ndarray:
 
 
 class Pieces:
-    """The vocabulary's pieces of up to ``LONGEST_PIECE`` letters, found by a hash of their letters."""
+    """The vocabulary's pieces, found by a hash of their letters."""
 
     def __init__(self, pieces: list[str]):
         hashes = []
@@ -50,6 +49,7 @@ class Pieces:
             for char in piece:
                 h = _fold(h, np.array([ord(char)], dtype=np.uint64))
             hashes.append(h[0])
+        self.longest = max(map(len, pieces), default=0)
         self.index = pd.Index(np.array(hashes, dtype=np.uint64))
 
     def __len__(self) -> int:
@@ -62,7 +62,7 @@ def vocabulary_pieces(folder: str | None = None) -> Pieces:
 
     model = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file(VOCABULARY, folder))
     names = (model.id_to_piece(i).lower() for i in range(model.get_piece_size()))
-    letters = (n for n in names if len(n) <= LONGEST_PIECE and (n == _START or n.removeprefix(_START).isalpha()))
+    letters = (n for n in names if n == _START or n.removeprefix(_START).isalpha())
     return Pieces(list(dict.fromkeys(letters)))
 
 
@@ -93,7 +93,7 @@ def build_lattices(words: list[str], pieces: Pieces) -> Iterator[Lattice]:
         joined = "".join(_START + words[i] for i in members).encode("utf-32-le")
         chars = np.frombuffer(joined, dtype=np.uint32).reshape(len(members), size).astype(np.uint64)
         hashes, fits = np.zeros_like(chars), []
-        for length in range(1, min(LONGEST_PIECE, size) + 1):
+        for length in range(1, min(pieces.longest, size) + 1):
             hashes = _fold(hashes[:, : size - length + 1], chars[:, length - 1 :])
             piece = pieces.index.get_indexer(hashes.ravel()).reshape(hashes.shape)
             fits.append(np.where(piece < 0, len(pieces) + (length > 1), piece))

@@ -46,11 +46,22 @@ _DATE = re.compile(
     r"|(?:0?[1-9]|[12]\d|3[01])([-/._]?)(?:0?[1-9]|1[0-2])\2(?:19|20)\d\d)"
 )
 _YEAR = re.compile(r"(?:19|20)\d\d")
-_KEY_ROWS = ["`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./"]
-_KEYS = sum(map(len, _KEY_ROWS))
-_NEIGHBOURS = {frozenset(pair) for row in _KEY_ROWS for pair in zip(row, row[1:])}
-_LONGEST_WORD = 20
-_LONGEST_UNIT = 6
+# Keys in the same column of these rows lie below each other, a little further right in each row.
+_KEY_ROWS = ["`1234567890-=", " qwertyuiop[]\\", " asdfghjkl;'", " zxcvbnm,./"]
+_KEYS = {key: (row, column) for row, keys in enumerate(_KEY_ROWS) for column, key in enumerate(keys) if key != " "}
+_STEPS = {(0, 1), (0, -1), (1, 0), (-1, 0), (1, -1), (-1, 1)}
+_LONGEST_WORD = 24  # no word of the public vocabulary is longer
+# Every character of a repeated unit costs a factor of 10 or more, so a value that repeats
+# a longer one needs 10**8 guesses in any case.
+_LONGEST_UNIT = 8
+
+
+def _step(a: str, b: str) -> tuple[int, int] | None:
+    """The direction from key ``a`` to its neighbour ``b``; None if they are not neighbours."""
+    if a not in _KEYS or b not in _KEYS:
+        return None
+    step = (_KEYS[b][0] - _KEYS[a][0], _KEYS[b][1] - _KEYS[a][1])
+    return step if step in _STEPS else None
 
 
 def log_guesses(value: str, words: dict[str, int]) -> float:
@@ -64,7 +75,8 @@ def log_guesses(value: str, words: dict[str, int]) -> float:
     if len(folded) != len(value):  # a letter whose lower case is longer
         folded = value
     best = [0.0] + [math.inf] * size
-    walk = math.inf  # cheapest way to reach the last character inside a keyboard walk
+    walk, heading = math.inf, None  # cheapest way to reach the last character inside a keyboard walk
+    turn = math.log10(len(_STEPS))
     unit_ends = [[0] * (size + 1) for _ in range(_LONGEST_UNIT + 1)]
     for unit in range(1, _LONGEST_UNIT + 1):  # how far the text repeats itself at this distance
         ends = unit_ends[unit]
@@ -82,11 +94,13 @@ def log_guesses(value: str, words: dict[str, int]) -> float:
         here = best[i]
         char = folded[i]
         reach(i + 1, here + brute(value[i]))
-        if i and (frozenset((folded[i - 1], char)) in _NEIGHBOURS):
-            walk = min(walk, best[i - 1] + math.log10(_KEYS)) + math.log10(2)
+        step = _step(folded[i - 1], char) if i else None
+        if step:  # a walk costs its first key and every change of direction
+            walk = min(walk + (0.0 if step == heading else turn), best[i - 1] + math.log10(len(_KEYS)) + turn)
             reach(i + 1, walk)
         else:
             walk = math.inf
+        heading = step
         for unit in range(1, _LONGEST_UNIT + 1):
             length = unit + unit_ends[unit][i]
             length -= length % unit

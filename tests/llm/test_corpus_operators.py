@@ -291,3 +291,20 @@ def test_stages_take_odd_and_empty_tables(spark, docs):
         for _, stage in corpus_pipeline.STAGES[:-1]:
             assert stage(spark, table, "").columns == docs.columns
         assert (corpus_pipeline.STAGES[-1][1](spark, table, "").count() == 0) == table.isEmpty()
+
+
+def test_guess_costs_of_walks_and_repeats():
+    # All values are made up for the test.
+    words = ranked_words()
+    cost = lambda value: secrets.log_guesses(value, words)
+    assert max(map(cost, ["1qaz2wsx3edc", "zaq12wsx", "qazwsxedc", "poiuytrewq"])) < secrets.MIN_LOG_GUESSES
+    assert cost("x7$kQ9!x7$kQ9!") == pytest.approx(cost("x7$kQ9!") + np.log10(2))
+    assert cost("x7$kQ9!vLp") > secrets.MIN_LOG_GUESSES
+
+
+def test_all_pieces_and_only_letters_count():
+    pieces = language_id.vocabulary_pieces()
+    assert pieces.longest > 12
+    lattice = next(language_id.build_lattices(["internationalization"[: pieces.longest - 1]], pieces))
+    assert len(lattice.fits) == pieces.longest
+    assert not language_id._LETTERS.findall("½ ² Ⅷ 12 _ ,") and language_id._LETTERS.findall("a1é") == ["a", "é"]
