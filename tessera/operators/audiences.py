@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators.joins import checked_broadcast
 
 SESSION_GAP_MS = 1_800_000
+DAY_MS = 86_400_000
 # Ads of one user that meet in one task; a user with more is split into such groups.
 GROUP_ADS = 256
 
@@ -25,7 +26,7 @@ def click_sessions(clicks: DataFrame, gap: int = SESSION_GAP_MS) -> DataFrame:
     """
     if gap <= 0:
         raise ValueError("gap must be positive")
-    counted = clicks.groupBy("user_id", _interval(gap).alias("_interval"), "ad_id").agg(
+    counted = clicks.groupBy("user_id", interval_number(gap).alias("_interval"), "ad_id").agg(
         F.count(F.lit(1)).alias("clicks"), F.min("ts_ms").alias("first"), F.max("ts_ms").alias("last")
     )
     spans = counted.groupBy("user_id", "_interval").agg(F.min("first").alias("first"), F.max("last").alias("last"))
@@ -41,7 +42,7 @@ def click_sessions(clicks: DataFrame, gap: int = SESSION_GAP_MS) -> DataFrame:
     )
 
 
-def _interval(gap: int) -> Column:
+def interval_number(gap: int) -> Column:
     """The number of the epoch-aligned interval of ``gap`` milliseconds that holds ts_ms, rounded down."""
     whole = F.call_function("div", F.col("ts_ms"), F.lit(gap).cast("long"))
     return whole - F.when((F.col("ts_ms") < 0) & (F.col("ts_ms") % gap != 0), 1).otherwise(0)
@@ -79,3 +80,20 @@ def related_ads(clicks: DataFrame, k: int = 3) -> DataFrame:
     order = Window.partitionBy("ad_id").orderBy(exact.desc(), F.asc("related_ad"))
     ranked = sized.withColumn("similarity", F.col("common_users") / either).withColumn("rnk", F.row_number().over(order))
     return ranked.filter(F.col("rnk") <= k).select("ad_id", "rnk", "related_ad", "common_users", "similarity")
+
+
+def audience_growth(clicks: DataFrame) -> DataFrame:
+    """How each ad's audience grows: ad_id, day, clicks, users, new_users and reach.
+
+    ``day`` counts UTC days since 1970-01-01. A user is new on the first day they click on
+    the ad, and ``reach`` is the number of users up to and including the day. ``clicks``
+    has user_id, ad_id and ts_ms. Clicks are first counted by ad, user and day, so the
+    clicks of a popular ad are spread by its users.
+    """
+    daily = clicks.groupBy("ad_id", "user_id", interval_number(DAY_MS).alias("day")).agg(F.count(F.lit(1)).alias("clicks"))
+    first = F.min("day").over(Window.partitionBy("ad_id", "user_id"))
+    days = daily.withColumn("_new", F.col("day") == first).groupBy("ad_id", "day").agg(
+        F.sum("clicks").alias("clicks"), F.count(F.lit(1)).alias("users"), F.count_if("_new").alias("new_users")
+    )
+    so_far = Window.partitionBy("ad_id").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return days.withColumn("reach", F.sum("new_users").over(so_far))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.neighbours import with_neighbour
+from tessera.operators.ranking import with_total_before
 
 CELL_KEY = ("row_key", "family", "qualifier")
 
@@ -129,6 +130,26 @@ def cell_history(writes: DataFrame, stretch: int = DAY_MS) -> DataFrame:
     return ended.select(*keys, "value", F.col("version").alias("valid_from"), F.col("_next.version").alias("valid_to"))
 
 
+def plan_regions(writes: DataFrame, size: int = 1000) -> DataFrame:
+    """Row-key ranges that share the writes evenly: start_key, stop_key, row_keys and writes.
+
+    A region starts where another ``size`` writes have gone to smaller keys. Ranges are
+    half-open and follow each other without a gap; the last has no ``stop_key``. A row key
+    is never split, so a busy one may take its region above ``size``.
+    """
+    if size <= 0:
+        raise ValueError("size must be positive")
+    keys = writes.groupBy("row_key").agg(F.count(F.lit(1)).alias("n"))
+    placed = with_total_before(keys, "row_key", "n", "_before")
+    region = F.call_function("div", F.col("_before"), F.lit(size).cast("long"))
+    regions = placed.groupBy(region.alias("region")).agg(
+        F.min("row_key").alias("start_key"), F.count(F.lit(1)).alias("row_keys"), F.sum("n").alias("writes")
+    )
+    block = F.call_function("div", F.col("region"), F.lit(4096).cast("long"))
+    followed = with_neighbour(regions, [], "region", block, ["start_key"], "_next", after=True)
+    return followed.select("start_key", F.col("_next.start_key").alias("stop_key"), "row_keys", "writes")
+
+
 def version_conflicts(writes: DataFrame) -> DataFrame:
     """Cells whose newest version was written with more than one distinct value.
 

@@ -196,6 +196,38 @@ def compact(messages: DataFrame) -> DataFrame:
     return keyed.where(F.col("_m.value").isNotNull()).select(*PART_KEY, "key", "_m.value", "_m.offset", "_m.timestamp")
 
 
+def metric_readings(messages: DataFrame) -> DataFrame:
+    """Messages with their ``readings``, an array of (metric, reading); null if unreadable.
+
+    A value is one or more pairs of a name and a decimal number, with one space between
+    all of them. A message without a key or value, or with a value of another form, is
+    unreadable as a whole.
+    """
+    tokens = F.split(utf8_text("value"), " ")
+    pairs = F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(tokens) - 1, F.lit(0)), F.lit(2)),
+        lambda i: F.struct(F.get(tokens, i).alias("metric"), F.get(tokens, i + 1).alias("reading")),
+    )
+    is_pair = lambda p: (p["metric"] != "") & F.coalesce(p["reading"], F.lit("")).rlike(r"^-?[0-9]+(\.[0-9]+)?\z")
+    readable = F.col("key").isNotNull() & F.col("value").isNotNull() & F.forall(pairs, is_pair)
+    return messages.withColumn("readings", F.when(readable, pairs))
+
+
+def metric_summary(readings: DataFrame) -> DataFrame:
+    """Readings per host, UTC hour and metric: readings, mean, p95 and max.
+
+    ``p95`` is the smallest reading that at least 95% of the readings do not exceed.
+    ``readings`` comes from ``metric_readings``; the message key is the host.
+    """
+    each = readings.select(
+        utf8_text("key").alias("host"), interval_start("timestamp", 3600).alias("hour"), F.inline("readings")
+    ).withColumn("reading", F.col("reading").cast("double"))
+    return each.groupBy("host", "hour", "metric").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("reading").alias("mean"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY reading)").alias("p95"), F.max("reading").alias("max"),
+    )
+
+
 def retried_messages(messages: DataFrame) -> DataFrame:
     """Messages repeating the key and value of the message just before them.
 

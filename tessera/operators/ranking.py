@@ -35,6 +35,23 @@ def dense_index(df: DataFrame, col: str, name: str, bucket: Column | None = None
     return df.join(index, col)
 
 
+def with_total_before(df: DataFrame, order: str, value: str, name: str) -> DataFrame:
+    """Adds ``name``: the sum of ``value`` over all rows with a smaller ``order``.
+
+    ``order`` holds no value twice. Rows are dealt out in ranges of ``order`` and summed up
+    inside each range; only one total for each range is gathered to shift them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = df.repartitionByRange(order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_part").agg(F.sum(value).alias("_total"))
+    shifts = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_shift"))
+    within = Window.partitionBy("_part").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = ranged.withColumn("_within", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    joined = summed.join(checked_broadcast(shifts), "_part")
+    return joined.withColumn(name, F.col("_within") + F.col("_shift")).select(*df.columns, name)
+
+
 def _offset(ranked: DataFrame, sizes: DataFrame, name: str) -> DataFrame:
     """Adds ``name`` = ``_local`` plus the sizes of all earlier ``_part`` buckets."""
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

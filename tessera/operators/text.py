@@ -80,3 +80,17 @@ def piece_chars(lines: DataFrame, sep: str = "_", joiner: str = ",") -> DataFram
     """For every ``sep`` piece, its characters joined with ``joiner``: ``value``."""
     pieces = lines.select(F.explode(split_single(F.col("value"), sep)).alias("piece"))
     return pieces.select(join_chars(F.col("piece"), joiner).alias("value"))
+
+
+# Scripts told apart, by the name of their Unicode script property.
+SCRIPTS = {"Latin": "Latin", "Cyrillic": "Cyrillic", "Greek": "Greek", "Han": "Chinese"}
+
+
+def script_of(word: Column) -> Column:
+    """The script of the first letter that belongs to one of ``SCRIPTS``, or Other."""
+    any_script = "[" + "".join(rf"\p{{Is{name}}}" for name in SCRIPTS) + "]"
+    letter = F.regexp_extract(word, any_script, 0)
+    script = F.lit("Other")
+    for name, shown in SCRIPTS.items():
+        script = F.when(letter.rlike(rf"\p{{Is{name}}}"), shown).otherwise(script)
+    return script

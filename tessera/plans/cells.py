@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import cells, layout
 from tessera.session import work_dir
-from tessera.sinks.cells import append_cells, read_cells
+from tessera.sinks.cells import CELL_SCHEMA, append_cells, read_cells
+from tessera.sinks.requests import FolderReceiver, send_requests
 from tessera.sources.files import read_table
 
 WRITES = "cell_puts"
@@ -30,9 +31,12 @@ def _writes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, WRITES)
 
 
-def keyed_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the write log to a cell store, then read current cells back."""
-    store = work_dir(spark, "keyed_upsert")
+def keyed_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Append the write log to a cell store, then read current cells back.
+
+    ``store`` is the path of an existing store, by default a new one.
+    """
+    store = store or work_dir(spark, "keyed_upsert")
     append_cells(_writes(spark, tables_dir), store)
     return cells.current_cells(read_cells(spark, store))
 
@@ -53,11 +57,16 @@ def keyed_merge_updates(spark: SparkSession, tables_dir: str, cutoff: int = DEFA
     return read_cells(spark, merged_path)
 
 
-def keyed_batched_upsert(spark: SparkSession, tables_dir: str, b: int = 1000) -> DataFrame:
-    """The upsert delivered in requests (files) of at most ``b`` writes."""
-    store = work_dir(spark, "keyed_batched_upsert")
-    append_cells(_writes(spark, tables_dir), store, max_records_per_file=b)
-    return cells.current_cells(read_cells(spark, store))
+def keyed_batched_upsert(
+    spark: SparkSession, tables_dir: str, b: int = 1000, receiver: FolderReceiver | None = None
+) -> DataFrame:
+    """The upsert delivered in requests of at most ``b`` writes, many of which share a file.
+
+    ``receiver`` may hold earlier writes; by default it is a new one.
+    """
+    receiver = receiver or FolderReceiver(work_dir(spark, "keyed_batched_upsert"))
+    send_requests(_writes(spark, tables_dir), receiver, b)
+    return cells.current_cells(receiver.read(spark, CELL_SCHEMA))
 
 
 def keyed_partitioned_upsert(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
@@ -99,13 +108,18 @@ def keyed_scan_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.scan_report(keyed_range_scan(spark, tables_dir))
 
 
-def person_records_to_cells(spark: SparkSession, tables_dir: str, version: int = 1) -> DataFrame:
-    """Person records as ``info`` cells under ``person_<id>``, appended to a cell store."""
+def person_records_to_cells(spark: SparkSession, tables_dir: str, version: int = 1, store: str | None = None) -> DataFrame:
+    """Person records as ``info`` cells under ``person_<id>``, appended to a cell store.
+
+    ``store`` is the path of an existing store, by default a new one. Returns the current
+    cells of its people.
+    """
     people = read_table(spark, tables_dir, PEOPLE)
     cell_rows = cells.records_to_cells(people, "person_id", "person_", ["name", "age", "gender"])
-    store = work_dir(spark, "person_records_to_cells")
+    store = store or work_dir(spark, "person_records_to_cells")
     append_cells(cell_rows.withColumn("version", F.lit(version).cast("long")), store)
-    return read_cells(spark, store).select("row_key", "family", "qualifier", "value")
+    written = read_cells(spark, store, ["info"]).where(cells.with_key_prefix("person_"))
+    return cells.current_cells(written).select("row_key", "family", "qualifier", "value")
 
 
 def cell_version_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,6 +132,11 @@ def keyed_cell_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cells.cell_history(_writes(spark, tables_dir))
 
 
+def keyed_region_plan(spark: SparkSession, tables_dir: str, size: int = 1000) -> DataFrame:
+    """Row-key ranges of about ``size`` writes, to split the table by before loading it."""
+    return cells.plan_regions(_writes(spark, tables_dir), size)
+
+
 def scan_partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many partitions a scan of the write log has and the rows in each."""
     return layout.partition_profile(_writes(spark, tables_dir))
@@ -189,3 +208,13 @@ SELECT row_key, family, qualifier, value, version AS valid_from,
        lead(version) OVER (PARTITION BY row_key, family, qualifier ORDER BY version) AS valid_to
 FROM b WHERE before IS NULL OR before <> value
 """
+
+KEYED_REGION_PLAN_SQL = """
+WITH k AS (SELECT row_key, count(*) AS n FROM cell_puts GROUP BY row_key),
+b AS (SELECT *, CAST(coalesce(sum(n) OVER (ORDER BY row_key ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+                     AS BIGINT) // 1000 AS region FROM k),
+r AS (SELECT region, min(row_key) AS start_key, count(*) AS row_keys, sum(n) AS writes FROM b GROUP BY region)
+SELECT start_key, lead(start_key) OVER (ORDER BY region) AS stop_key, CAST(row_keys AS BIGINT) AS row_keys,
+       CAST(writes AS BIGINT) AS writes
+FROM r
+"""

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from tessera.functions import nth_of_trimmed, parse_signed_long, token_count
 from tessera.operators import audiences, clicks
 from tessera.operators.aggregates import Concentration, register_aggregate
+from tessera.operators.cells import current_cells
 from tessera.plans.sql import SPACE_TOKENS
 from tessera.session import work_dir
 from tessera.sinks.cells import append_cells, read_cells
@@ -90,6 +91,11 @@ def user_click_sessions(
     return audiences.click_sessions(clicks.whole_clicks(_lines(spark, tables_dir), report or Observation()), gap)
 
 
+def ad_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each ad's audience grows from day to day: ad_id, day, clicks, users, new_users, reach."""
+    return audiences.audience_growth(clicks.whole_clicks(_lines(spark, tables_dir)))
+
+
 def related_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each ad the three with the most similar users: ad_id, rnk, related_ad, common_users, similarity."""
     return audiences.related_ads(clicks.whole_clicks(_lines(spark, tables_dir)))
@@ -159,12 +165,15 @@ def click_log_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table.where(F.col("kind") == "fields").select(*clicks.FIELD_NAMES)
 
 
-def ad_clicks_to_cells(spark: SparkSession, tables_dir: str, version: int = 1) -> DataFrame:
-    """Pair counts as cells (province row, ``ads:<ad_id>`` = count), appended to a cell store."""
-    cells = clicks.counts_to_cells(ad_clicks_per_province(spark, tables_dir), version)
-    store = work_dir(spark, "ad_clicks_to_cells")
-    append_cells(cells, store)
-    return read_cells(spark, store)
+def ad_clicks_to_cells(spark: SparkSession, tables_dir: str, version: int = 1, store: str | None = None) -> DataFrame:
+    """Pair counts as cells (province row, ``ads:<ad_id>`` = count), appended to a cell store.
+
+    ``store`` is the path of an existing store, by default a new one. Returns its current
+    ``ads`` cells: of several runs, the one with the highest version counts.
+    """
+    store = store or work_dir(spark, "ad_clicks_to_cells")
+    append_cells(clicks.counts_to_cells(ad_clicks_per_province(spark, tables_dir), version), store)
+    return current_cells(read_cells(spark, store, ["ads"]))
 
 
 _COUNTS = f"""
@@ -262,3 +271,14 @@ SELECT c.ad_id, CAST(sum(clicks) AS BIGINT) AS clicks, CAST(count(*) AS BIGINT)
        sum((clicks / CAST(total AS DOUBLE)) ** 2) AS concentration
 FROM c JOIN t ON c.ad_id = t.ad_id GROUP BY c.ad_id
 """
+
+AD_REACH_SQL = f"""
+WITH c AS (SELECT *, (ts_ms - ((ts_ms % 86400000) + 86400000) % 86400000) // 86400000 AS day FROM ({_CLICKS})),
+f AS (SELECT ad_id, user_id, min(day) AS day FROM c GROUP BY ad_id, user_id),
+n AS (SELECT ad_id, day, count(*) AS new_users FROM f GROUP BY ad_id, day),
+d AS (SELECT ad_id, day, count(*) AS clicks, count(DISTINCT user_id) AS users FROM c GROUP BY ad_id, day)
+SELECT ad_id, day, CAST(clicks AS BIGINT) AS clicks, CAST(users AS BIGINT) AS users,
+       CAST(coalesce(new_users, 0) AS BIGINT) AS new_users,
+       CAST(sum(coalesce(new_users, 0)) OVER (PARTITION BY ad_id ORDER BY day) AS BIGINT) AS reach
+FROM d LEFT JOIN n USING (ad_id, day)
+"""

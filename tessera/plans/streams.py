@@ -29,6 +29,7 @@ MAIN_GROUP = "wordcount-main"
 RELAY_GROUP = "relay-mirror"
 TOPICS = ["pageviews", "audit", "metrics"]
 WORD_TOPIC = "pageviews"
+METRICS_TOPIC = "metrics"
 MIRROR_TOPIC = "pageviews-mirror"
 TOPIC_SECONDS = 5
 SOCKET_SECONDS = 3
@@ -121,11 +122,6 @@ def offset_range_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ word counts
 
 
-def _socket_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_table(spark, tables_dir, SOCKET)
-    return msg.line_word_counts(lines, "received_at", SOCKET_SECONDS)
-
-
 def _topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return msg.batch_word_counts(_topic(spark, tables_dir, [WORD_TOPIC]), TOPIC_SECONDS)
 
@@ -191,17 +187,23 @@ def top_words_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stream_console_preview(spark: SparkSession, tables_dir: str, rows: int = 10) -> DataFrame:
-    """The first ``rows`` word counts of each batch, as printed by the console preview.
+    """Prints the first ``rows`` word counts of each batch of both streams, and returns them.
 
-    Both streams are previewed: socket lines by 3-second arrival batch and
-    pageviews messages by 5-second batch. Counts order each batch's preview.
+    Socket lines are counted by 3-second arrival batch and pageviews messages by 5-second
+    batch. Returns source, batch_start, rnk, word and count.
     """
-    socket = _socket_counts(spark, tables_dir).withColumn("source", F.lit(SOCKET))
-    topic = _topic_counts(spark, tables_dir).withColumn("source", F.lit(MESSAGES))
-    both = socket.unionByName(topic)
-    order = Window.partitionBy("source", "batch_start").orderBy(F.desc("count"), F.asc("word"))
-    ranked = both.withColumn("rnk", F.row_number().over(order)).where(F.col("rnk") <= rows)
-    return ranked.select("source", "batch_start", F.col("rnk").cast("int").alias("rnk"), "word", "count")
+    root = work_dir(spark, "stream_console_preview")
+    streams = {
+        SOCKET: (line_table_stream(spark, stream_path(table_path(tables_dir, SOCKET))), pipelines.line_counts),
+        MESSAGES: (_message_stream(spark, tables_dir).where(F.col("topic") == WORD_TOPIC), pipelines.message_counts),
+    }
+    printed = []
+    for source, (stream, count) in streams.items():
+        out = f"{root}/{source}"
+        pipelines.run_to_end(pipelines.start_preview(stream, out, f"{out}-checkpoint", count, rows))
+        first = pipelines.read_written(spark, out, pipelines.PREVIEW_SCHEMA)
+        printed.append(first.select(F.lit(source).alias("source"), "batch_start", "rnk", "word", "count"))
+    return printed[0].unionByName(printed[1])
 
 
 # ------------------------------------------------------------------ relays
@@ -243,6 +245,20 @@ def relay_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pipelines.read_relayed(spark, f"{root}/table")
 
 
+def metric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly load report of topic metrics: host, hour, metric, readings, mean, p95, max.
+
+    Messages are parsed once into a table with a folder for readable ones and one for
+    rejected ones, which keep their payload.
+    """
+    out = work_dir(spark, "metric_summary")
+    parsed = msg.metric_readings(_topic(spark, tables_dir, [METRICS_TOPIC]))
+    rejected = F.col("readings").isNull()
+    parsed.withColumn("rejected", rejected).write.partitionBy("rejected").parquet(out)
+    schema = T.StructType([*parsed.schema.fields, T.StructField("rejected", T.BooleanType())])
+    return msg.metric_summary(spark.read.schema(schema).parquet(out).where("NOT rejected"))
+
+
 def retried_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages that repeat the key and value of the previous offset (producer retries)."""
     return msg.retried_messages(_messages(spark, tables_dir))
@@ -445,3 +461,17 @@ SELECT topic, "partition", key, value, "offset", "timestamp" FROM (
   FROM topic_messages WHERE key IS NOT NULL
 ) WHERE age = 1 AND value IS NOT NULL
 """
+
+METRIC_SUMMARY_SQL = r"""
+WITH m AS (SELECT decode(key) AS host, date_trunc('hour', "timestamp") AS hour, string_split(decode(value), ' ') AS t
+           FROM topic_messages WHERE topic = 'metrics' AND key IS NOT NULL AND value IS NOT NULL),
+p AS (SELECT host, hour, list_transform(range(1, len(t) + 1, 2), lambda i: {'metric': t[i], 'reading': t[i + 1]}) AS pairs FROM m),
+r AS (SELECT host, hour, unnest(pairs) AS r FROM p
+      WHERE len(list_filter(pairs, lambda x: x.metric = '' OR x.reading IS NULL
+                                        OR NOT regexp_full_match(x.reading, '-?[0-9]+(\.[0-9]+)?'))) = 0),
+v AS (SELECT host, hour, r.metric AS metric, CAST(r.reading AS DOUBLE) AS reading FROM r),
+o AS (SELECT *, cume_dist() OVER (PARTITION BY host, hour, metric ORDER BY reading) AS share FROM v)
+SELECT host, hour, metric, CAST(count(*) AS BIGINT) AS readings, avg(reading) AS mean,
+       min(reading) FILTER (WHERE share >= 0.95) AS p95, max(reading) AS max
+FROM o GROUP BY host, hour, metric
+"""

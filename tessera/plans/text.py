@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators import custom, text
 from tessera.plans.sql import SPACE_TOKENS, UNDERSCORE_PIECES
@@ -34,6 +35,11 @@ def run_word_count(spark: SparkSession, input_path: str, output_path: str, fmt:
     counts.write.parquet(output_path)
 
 
+def word_count_per_language_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts by script (Latin, Cyrillic, Greek, Chinese or Other): script, word, count."""
+    return word_count(spark, tables_dir).select(text.script_of(F.col("word")).alias("script"), "word", "count")
+
+
 def word_count_text_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word counts written as ``(word,count)`` text lines and read back: value."""
     out = work_dir(spark, "word_count_text_output")
@@ -122,3 +128,11 @@ SELECT CAST(count(*) AS BIGINT) AS lines,
        CAST(count(*) FILTER (WHERE contains(value, 'h')) AS BIGINT) AS matching_lines
 FROM t
 """
+
+WORD_COUNT_PER_LANGUAGE_SCRIPT_SQL = rf"""
+WITH w AS (SELECT *, regexp_extract(word, '[\p{{Latin}}\p{{Cyrillic}}\p{{Greek}}\p{{Han}}]') AS letter FROM ({WORD_COUNT_SQL}))
+SELECT CASE WHEN regexp_matches(letter, '\p{{Latin}}') THEN 'Latin' WHEN regexp_matches(letter, '\p{{Cyrillic}}') THEN 'Cyrillic'
+            WHEN regexp_matches(letter, '\p{{Greek}}') THEN 'Greek' WHEN regexp_matches(letter, '\p{{Han}}') THEN 'Chinese'
+            ELSE 'Other' END AS script, word, count
+FROM w
+"""

@@ -151,3 +151,26 @@ def test_history_is_the_same_however_it_is_cut(spark):
         assert sorted(map(tuple, found.collect()), key=str) == sorted(expected, key=str)
     current = {(r.row_key, r.value) for r in cells.current_cells(table).collect()}
     assert current == {(row, value) for row, _, _, value, _, end in expected if end is None}
+
+
+def test_a_second_run_on_one_store_leaves_one_current_value_per_cell(spark, sf001, scratch_dir):
+    from tessera.plans import clicks
+
+    store = f"{scratch_dir}/store"
+    first = clicks.ad_clicks_to_cells(spark, sf001, version=1, store=store).count()
+    again = clicks.ad_clicks_to_cells(spark, sf001, version=2, store=store)
+    assert again.count() == first == again.where("version = 2").count()
+
+
+def test_regions_follow_each_other_and_share_the_writes(spark):
+    # Writes made up for the test; one key takes many of them.
+    dice = random.Random(1)
+    keys = ["busy"] * 150 + [f"k{dice.randint(0, 200):03d}ö"[: dice.randint(2, 5)] for _ in range(400)]
+    table = spark.createDataFrame([(k,) for k in keys], "row_key string").repartition(3)
+    for size in (1, 20, 1000):
+        regions = sorted(cells.plan_regions(table, size).collect(), key=lambda r: r.start_key.encode())
+        assert [r.stop_key for r in regions] == [r.start_key for r in regions[1:]] + [None]
+        for r in regions:
+            own = sorted((k for k in keys if r.start_key <= k and (r.stop_key is None or k < r.stop_key)), key=str.encode)
+            assert (r.writes, r.row_keys) == (len(own), len(set(own)))
+            assert len(own) - own.count(own[-1]) < size
