@@ -18,7 +18,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import numbered_rows, written
+from tessera.llm.tables import finished, numbered_rows, written
 from tessera.operators.ranking import dense_index
 from tessera.sources.files import read_table
 
@@ -183,7 +183,11 @@ def mix_documents(
         "row", F.col("doc").getField(id_col).alias("doc_id"), source.alias("source"), count_words(text).alias("words"),
         F.xxhash64(F.col("doc").cast("string")).alias("content"),
     )
-    copies = take_copies(sized, F.col("words"), content=F.col("content")).filter("copies > 0").select("doc.row", "copies")
+    # Stored first, so that Spark knows its size and need not shuffle the texts to a small table.
+    copies = finished(
+        lambda: take_copies(sized, F.col("words"), content=F.col("content")).filter("copies > 0").select("doc.row", "copies"),
+        "mix-copies",
+    )
     repeated = rows.join(copies, "row").select("doc", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
     return repeated.select("doc.*")
 

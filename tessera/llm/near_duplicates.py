@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
-from tessera.llm.tables import numbered_rows, written
+from tessera.llm.tables import finished, numbered_rows, written
 from tessera.llm.wordhash import TextSlice, mix, text_slices
 from tessera.sources.files import read_table
 
@@ -359,13 +359,17 @@ def similar_sets(entries: DataFrame, texts: DataFrame, members: DataFrame) -> Da
         pairs = met.groupBy(*known).agg(F.count(F.lit(1)).alias("shared")).filter(_plausible())
         if turn < STAR_ROUNDS:
             pairs = pairs.groupBy("a").agg(F.max_by("b", "shared").alias("b"))
-        found = _similar(pairs.select("a", "b"), texts, members)
-        if turn == STAR_ROUNDS:
-            found = found.unionAll(_similar_in_crowds(apart.filter(F.col("n_sets") > CROWD), texts, members))
-        found = written(found, "similar-sets")
+
+        def similar() -> DataFrame:
+            found = _similar(pairs.select("a", "b"), texts, members)
+            if turn < STAR_ROUNDS:
+                return found
+            return found.unionAll(_similar_in_crowds(apart.filter(F.col("n_sets") > CROWD), texts, members))
+
+        found = finished(similar, "similar-sets")
         if not found.isEmpty():
             links = links.unionAll(found)
-            roots = connected_components(links)
+            roots = finished(lambda: connected_components(links), "components")
     return roots
 
 
@@ -384,6 +388,10 @@ def near_duplicate_groups(docs: DataFrame, text_col: str = "text", id_col: str =
 
 def _groups(rows: DataFrame, text_col: str, id_col: str) -> DataFrame:
     """The groups of ``numbered_rows``, whose numbers they keep."""
+    return finished(lambda: _find_groups(rows, text_col, id_col), "near-duplicate-groups")
+
+
+def _find_groups(rows: DataFrame, text_col: str, id_col: str) -> DataFrame:
     doc = F.col("doc")
     texts = rows.select(
         F.struct(doc.getField(id_col).alias("doc"), "row").alias("id"),

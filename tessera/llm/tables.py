@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +41,28 @@ def sparing(spark: SparkSession) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+_watching: list[list[str]] = []  # the tables stored inside each open call of finished()
+
+
+def finished(build: Callable[[], DataFrame], name: str) -> DataFrame:
+    """The result of ``build``, stored, without the tables that it needed on the way.
+
+    Only tables that ``written`` made during this call are deleted.
+    """
+    made: list[str] = []
+    _watching.append(made)
+    try:
+        df = build()
+    finally:
+        _watching.pop()
+    result = written(df, name)
+    context = result.sparkSession.sparkContext
+    for path in made:
+        folder = context._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
+    return result
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` stored as Parquet under ``spark.checkpoint.dir`` and read back.
 
@@ -48,6 +70,8 @@ def written(df: DataFrame, name: str) -> DataFrame:
     cost no recomputation and row ids made before the write stay fixed.
     """
     path = work_dir(df.sparkSession, name)
+    if _watching:
+        _watching[-1].append(path)
     with sparing(df.sparkSession):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
