@@ -104,9 +104,9 @@ class DocumentTokenizer:
 
     def _tokenize(self, words: list[str]) -> np.ndarray:
         """Appends the words' ids to ``ids``; returns where each word's begin and their number."""
-        if not self.memory.places:
+        if not len(self.memory.hashes):
             self.used = 0
-        if len(self.pieces) > self.memory.most // 2:
+        if len(self.pieces) > self.memory.most // 4:
             self.pieces.clear()
         found = [self._word_ids(word) for word in words]
         sizes = np.array([len(ids) for ids in found], dtype=np.int64)

@@ -134,21 +134,23 @@ class WordMemory:
 
     def __init__(self, compute: Callable[[list[str]], np.ndarray], width: int, dtype=np.float64, most: int = 1 << 20):
         self.compute, self.most = compute, most
-        self.places: dict[int, int] = {}
+        # Hashes in order and the row of ``values`` for each, a tenth of the size of a dict.
+        self.hashes, self.rows = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         self.values = np.zeros((0, width), dtype=dtype)
 
     def places_of(self, texts: TextSlice) -> np.ndarray:
         """The row of ``values`` for each word of the slice."""
-        if len(self.places) > self.most:
-            self.places.clear()
+        if len(self.hashes) > self.most:
+            self.hashes, self.rows = self.hashes[:0].copy(), self.rows[:0].copy()
         hashes, first, inverse = np.unique(
             texts.span_hashes(texts.starts, texts.ends), return_index=True, return_inverse=True
         )
-        keys = hashes.tolist()
-        found = np.array([self.places.get(k, -1) for k in keys], dtype=np.int64)
-        new = np.flatnonzero(found < 0)
+        at, used = np.searchsorted(self.hashes, hashes), len(self.hashes)
+        known = at < used
+        known[known] = self.hashes[at[known]] == hashes[known]
+        found, new = np.zeros(len(hashes), dtype=np.int64), np.flatnonzero(~known)
+        found[known] = self.rows[at[known]]
         if len(new):
-            used = len(self.places)
             values = self.compute(texts.words_at(first[new]))
             if used + len(new) > len(self.values):
                 grown = np.zeros((max(2 * len(self.values), used + len(new)), self.values.shape[1]), self.values.dtype)
@@ -156,7 +158,8 @@ class WordMemory:
                 self.values = grown
             self.values[used : used + len(new)] = values
             found[new] = np.arange(used, used + len(new))
-            self.places.update(zip((keys[i] for i in new.tolist()), range(used, used + len(new))))
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            self.rows = np.insert(self.rows, at[new], found[new])
         return found[inverse]
 
     def recall(self, texts: TextSlice) -> np.ndarray:
