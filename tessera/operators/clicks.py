@@ -51,6 +51,24 @@ def click_fields(lines: DataFrame, strict: bool = False, report: Observation | N
     )
 
 
+def _judged(staged: DataFrame) -> DataFrame:
+    """Adds the five fields of each line and ``_click``, whether all of them are there."""
+    fields = {name: nth_of_trimmed(F.col("t"), i) for i, name in enumerate(FIELD_NAMES)}
+    parsed = staged.withColumns(fields | {"ts_ms": parse_signed_long(fields["ts_ms"])})
+    filled = [F.col(name) != "" for name in FIELD_NAMES[1:]]
+    is_click = (F.col("n") >= MIN_FIELDS) & F.col("ts_ms").isNotNull() & reduce(and_, filled)
+    return parsed.withColumn("_click", F.coalesce(is_click, F.lit(False)))
+
+
+def clicks_and_rejects(lines: DataFrame) -> DataFrame:
+    """Every line, either as a click (see ``whole_clicks``) or ``rejected`` with its text as ``value``."""
+    trimmed = F.rtrim(F.col("value"), F.lit(" ")).alias("t")
+    judged = _judged(lines.select("value", trimmed, token_count(F.col("value"), " ").alias("n")))
+    ok = F.col("_click")
+    fields = [F.when(ok, F.col(name)).alias(name) for name in FIELD_NAMES]
+    return judged.select(*fields, F.when(~ok, F.col("value")).alias("value"), (~ok).alias("rejected"))
+
+
 def whole_clicks(lines: DataFrame, report: Observation | None = None) -> DataFrame:
     """Clicks with all five fields: ts_ms (bigint), province, city, user_id and ad_id.
 
@@ -58,12 +76,7 @@ def whole_clicks(lines: DataFrame, report: Observation | None = None) -> DataFra
     of 64 bits; in other lines fields are missing or shifted. ``report``, if given,
     receives the numbers of ``clicks`` and ``left_out`` lines from the same pass.
     """
-    staged = _staged(lines, strict=False)
-    fields = [nth_of_trimmed(F.col("t"), i).alias(name) for i, name in enumerate(FIELD_NAMES)]
-    parsed = staged.select("n", *fields).withColumn("ts_ms", parse_signed_long(F.col("ts_ms")))
-    filled = [F.col(name) != "" for name in FIELD_NAMES[1:]]
-    is_click = (F.col("n") >= MIN_FIELDS) & F.col("ts_ms").isNotNull() & reduce(and_, filled)
-    parsed = parsed.withColumn("_click", F.coalesce(is_click, F.lit(False)))
+    parsed = _judged(_staged(lines, strict=False))
     if report is not None:
         parsed = parsed.observe(report, F.count_if("_click").alias("clicks"), F.count_if(~F.col("_click")).alias("left_out"))
     return parsed.where("_click").select(*FIELD_NAMES)

@@ -29,3 +29,18 @@ def with_neighbour(
     placed = blocked.withColumns({"_near": F.lag(picked).over(within), "_first": F.row_number().over(within) == 1})
     joined = placed.join(seams, [*keys, "_block"])
     return joined.withColumn(name, F.when(F.col("_first"), F.col("_edge")).otherwise(F.col("_near"))).select(*df.columns, name)
+
+
+def with_latest(df: DataFrame, keys: list[str], order: str, block: Column, value: str, name: str) -> DataFrame:
+    """Adds ``name``: the greatest ``value`` of the rows of the same keys up to and including each one.
+
+    Nulls are passed over. Histories are cut into stretches by ``block`` as in
+    ``with_neighbour``, and of earlier stretches only their greatest value is looked at.
+    """
+    blocked = df.withColumn("_block", block)
+    earlier = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    seams = blocked.groupBy(*keys, "_block").agg(F.max(value).alias("_most"))
+    seams = seams.select(*keys, "_block", F.max("_most").over(earlier).alias("_most"))
+    within = Window.partitionBy(*keys, "_block").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    joined = blocked.withColumn("_here", F.max(value).over(within)).join(seams, [*keys, "_block"])
+    return joined.withColumn(name, F.greatest("_here", "_most")).select(*df.columns, name)

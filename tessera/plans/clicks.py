@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import nth_of_trimmed, parse_signed_long, token_count
-from tessera.operators import audiences, clicks
+from tessera.operators import audiences, billing, clicks
 from tessera.operators.aggregates import Concentration, register_aggregate
 from tessera.operators.cells import current_cells
 from tessera.plans.sql import SPACE_TOKENS
@@ -96,6 +96,19 @@ def ad_reach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audiences.audience_growth(clicks.whole_clicks(_lines(spark, tables_dir)))
 
 
+def ad_billing(spark: SparkSession, tables_dir: str, pause: int = audiences.DAY_MS, out: str | None = None) -> DataFrame:
+    """Daily bill per ad: ad_id, day, clicks and billable, the clicks less quick repeats.
+
+    A repeated click of a user on an ad costs nothing within ``pause`` milliseconds of the
+    last billable one. The log is parsed once, into a table at ``out`` (by default in the
+    working folder) whose folder ``rejected=true`` keeps the unreadable lines.
+    """
+    out = out or work_dir(spark, "ad_billing")
+    parsed = clicks.clicks_and_rejects(_lines(spark, tables_dir))
+    parsed.write.partitionBy("rejected").parquet(out)
+    return billing.daily_bill(spark.read.schema(parsed.schema).parquet(out).where("NOT rejected"), pause)
+
+
 def related_ads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each ad the three with the most similar users: ad_id, rnk, related_ad, common_users, similarity."""
     return audiences.related_ads(clicks.whole_clicks(_lines(spark, tables_dir)))
@@ -282,3 +295,17 @@ SELECT ad_id, day, CAST(clicks AS BIGINT) AS clicks, CAST(users AS BIGINT) AS us
        CAST(sum(coalesce(new_users, 0)) OVER (PARTITION BY ad_id ORDER BY day) AS BIGINT) AS reach
 FROM d LEFT JOIN n USING (ad_id, day)
 """
+
+AD_BILLING_SQL = f"""
+WITH RECURSIVE c AS (SELECT ad_id, user_id, ts_ms FROM ({_CLICKS})),
+b AS (
+  SELECT ad_id, user_id, min(ts_ms) AS ts_ms FROM c GROUP BY ad_id, user_id
+  UNION ALL
+  SELECT b.ad_id, b.user_id, min(c.ts_ms) FROM b JOIN c
+    ON c.ad_id = b.ad_id AND c.user_id = b.user_id AND c.ts_ms >= b.ts_ms + 86400000 GROUP BY b.ad_id, b.user_id, b.ts_ms
+),
+n AS (SELECT ad_id, CAST(floor(ts_ms / 86400000) AS BIGINT) AS day, count(*) AS billable FROM b GROUP BY ALL)
+SELECT ad_id, day, clicks, coalesce(billable, 0) AS billable
+FROM (SELECT ad_id, CAST(floor(ts_ms / 86400000) AS BIGINT) AS day, count(*) AS clicks FROM c GROUP BY ALL)
+LEFT JOIN n USING (ad_id, day)
+"""

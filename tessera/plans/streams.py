@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators import journeys, trends
 from tessera.operators import messages as msg
 from tessera.session import ensure_checkpoint_dir, work_dir
 from tessera.sinks.requests import FolderReceiver
@@ -171,6 +172,26 @@ def running_totals_to_cells(spark: SparkSession, tables_dir: str, preview_rows:
     return pipelines.current_totals(spark, store).drop("version")
 
 
+def trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that gained most over the last ten minutes, for every minute of the socket lines.
+
+    A stream counts the words of every minute by arrival time; late lines add to the
+    minute they belong to. Returns window_end, rnk, word, count and previous.
+    """
+    root = work_dir(spark, "trending_words")
+    query = pipelines.start_word_count(
+        line_table_stream(spark, stream_path(table_path(tables_dir, SOCKET))), f"{root}/counts", f"{root}/checkpoint",
+        count=lambda b: pipelines.line_counts(b, trends.MINUTE),
+    )
+    pipelines.run_to_end(query)
+    return trends.trending_words(pipelines.read_counts(spark, f"{root}/counts"))
+
+
+def purchase_paths(spark: SparkSession, tables_dir: str, gap: int = journeys.VISIT_GAP_SECONDS) -> DataFrame:
+    """Which pages users visit, in order, before each purchase in topic pageviews: path, purchases."""
+    return journeys.purchase_paths(journeys.page_views(_topic(spark, tables_dir, [WORD_TOPIC])), gap)
+
+
 def topic_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The current state of all topics, one row per live key: topic, partition, key, value, offset, timestamp."""
     return msg.compact(_messages(spark, tables_dir))
@@ -475,3 +496,27 @@ SELECT host, hour, metric, CAST(count(*) AS BIGINT) AS readings, avg(reading) AS
        min(reading) FILTER (WHERE share >= 0.95) AS p95, max(reading) AS max
 FROM o GROUP BY host, hour, metric
 """
+
+TRENDING_WORDS_SQL = """
+WITH w AS (SELECT date_trunc('minute', received_at) AS minute, unnest(string_split(value, ' ')) AS word FROM socket_lines),
+c AS (SELECT minute, word, count(*) AS n FROM w WHERE word <> '' GROUP BY ALL),
+s AS (SELECT minute + to_minutes(a) AS window_end, word, CAST(sum(n) FILTER (WHERE a <= 10) AS BIGINT) AS count,
+             CAST(coalesce(sum(n) FILTER (WHERE a > 10), 0) AS BIGINT) AS previous
+      FROM c CROSS JOIN (SELECT unnest(range(1, 21)) AS a) GROUP BY ALL)
+SELECT window_end, CAST(row_number() OVER (PARTITION BY window_end ORDER BY count - previous DESC, word) AS INTEGER) AS rnk,
+       word, count, previous
+FROM s WHERE count > previous QUALIFY rnk <= 10
+"""
+
+PURCHASE_PATHS_SQL = """
+WITH m AS (SELECT *, string_split(decode(value), ' ') AS t FROM topic_messages WHERE topic = 'pageviews'),
+v AS (SELECT m.key, m."timestamp" AS seen, m."partition" AS part, m."offset" AS off, m.t[1] AS event, m.t[2] AS page
+      FROM m LEFT JOIN m p ON p."partition" = m."partition" AND p."offset" = m."offset" - 1
+                          AND p.key = m.key AND p.value = m.value
+      WHERE m.key IS NOT NULL AND m.t[2] <> '' AND p."offset" IS NULL),
+b AS (SELECT *, lag(seen) OVER o AS before, lag(event) OVER o AS did FROM v WINDOW o AS (PARTITION BY key ORDER BY seen, part, off)),
+s AS (SELECT *, sum(CASE WHEN before IS NULL OR seen - before >= INTERVAL 30 MINUTES OR did = 'buy' THEN 1 ELSE 0 END)
+                OVER (PARTITION BY key ORDER BY seen, part, off) AS path_no FROM b),
+p AS (SELECT string_agg(page, ' ' ORDER BY seen, part, off) AS path FROM s GROUP BY key, path_no HAVING bool_or(event = 'buy'))
+SELECT path, CAST(count(*) AS BIGINT) AS purchases FROM p GROUP BY path
+"""
