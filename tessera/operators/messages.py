@@ -75,8 +75,9 @@ def batch_offset_ranges(messages: DataFrame, seconds: int = 5) -> DataFrame:
 def progress_rows(ranges: DataFrame, group_id: str) -> DataFrame:
     """Progress rows for ``group_id`` from interval ranges, batch ids in time order from 0.
 
-    Batches are numbered within each day (at most one per interval of the day)
-    and offset by the batches of earlier days.
+    The distinct interval starts are numbered within each day and offset by the
+    batches of earlier days, so no task holds the ranges of a whole day. ``ranges``
+    is read twice; store it first where it is costly.
     """
     indexed = dense_index(ranges, "batch_start", "batch_id", bucket=F.date_trunc("day", F.col("batch_start")))
     return indexed.select(
@@ -107,8 +108,12 @@ def read_resumed(messages: DataFrame, positions: DataFrame, topics: list[str]) -
     Positions hold one row per topic partition; they are broadcast after a size
     check, and joined by shuffle beyond it.
     """
-    wanted = messages.where(F.col("topic").isin(topics))
-    joined = wanted.join(checked_broadcast(positions), list(PART_KEY), "left")
+    return read_from(messages, checked_broadcast(positions), topics)
+
+
+def read_from(messages: DataFrame, positions: DataFrame, topics: list[str]) -> DataFrame:
+    """``read_resumed`` for positions whose size was checked before, as in every batch of a stream."""
+    joined = messages.where(F.col("topic").isin(topics)).join(positions, list(PART_KEY), "left")
     keep = F.col("next_offset").isNull() | (F.col("offset") >= F.col("next_offset"))
     return joined.where(keep).select(*MESSAGE_COLS)
 
@@ -234,14 +239,16 @@ def retried_messages(messages: DataFrame) -> DataFrame:
     A producer retry writes the same key and value again at the next offset
     of the same topic partition. Each message is joined to its predecessor by
     (topic, partition, offset - 1): an equi-join spread over all offsets, so no
-    topic partition or hot key has to fit in one task. Null keys or values
-    match null. Columns: topic, partition, offset, key, value.
+    topic partition or hot key has to fit in one task. The predecessor comes as
+    SHA-256 digests, so payloads move once. Null keys or values match null.
+    Columns: topic, partition, offset, key, value.
     """
+    digest = lambda col: F.sha2(F.col(col), 256)
     prev = messages.select(
-        *PART_KEY, (F.col("offset") + 1).alias("offset"), F.col("key").alias("prev_key"), F.col("value").alias("prev_value")
+        *PART_KEY, (F.col("offset") + 1).alias("offset"), digest("key").alias("prev_key"), digest("value").alias("prev_value")
     )
     joined = messages.select(*MESSAGE_COLS).join(prev, [*PART_KEY, "offset"])
-    same = F.col("key").eqNullSafe(F.col("prev_key")) & F.col("value").eqNullSafe(F.col("prev_value"))
+    same = digest("key").eqNullSafe(F.col("prev_key")) & digest("value").eqNullSafe(F.col("prev_value"))
     return joined.where(same).select(*MESSAGE_COLS)
 
 

@@ -15,20 +15,16 @@ def dense_index(df: DataFrame, col: str, name: str, bucket: Column | None = None
     Values are grouped into ordered buckets, ranked inside their bucket, and
     each bucket is offset by the number of distinct values in all earlier
     buckets, so only one row per bucket is ever gathered. ``bucket`` is an
-    expression of ``col`` that preserves its order (for times, the day); rows
-    are then ranked in place. Without it the distinct values are
-    range-partitioned and checkpointed, so each keeps a fixed partition even if
-    a stage is recomputed, and the ranks are joined back.
+    expression of ``col`` that preserves its order (for times, the day). Without
+    it the distinct values are range-partitioned. Only distinct values are ranked,
+    and they are checkpointed, so each keeps its bucket even if a stage is
+    recomputed. The ranks are joined back, which leaves out rows without a value.
     """
-    if bucket is not None:
-        ranked = df.withColumn("_part", bucket).withColumn(
-            "_local", F.dense_rank().over(Window.partitionBy("_part").orderBy(col)) - 1
-        )
-        sizes = ranked.groupBy("_part").agg((F.max("_local") + 1).alias("_n"))
-        return _offset(ranked, sizes, name).drop("_part")
     ensure_checkpoint_dir(df.sparkSession)
-    keys = df.select(col).distinct().repartitionByRange(col)
-    keys = keys.withColumn("_part", F.spark_partition_id()).checkpoint()
+    keys = df.select(col).distinct()
+    if bucket is None:
+        keys, bucket = keys.repartitionByRange(col), F.spark_partition_id()
+    keys = keys.withColumn("_part", bucket).checkpoint()
     local = keys.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(col)) - 1)
     sizes = keys.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     index = _offset(local, sizes, name).select(col, name)

@@ -69,7 +69,8 @@ def stream_offset_commit(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = work_dir(spark, "stream_offset_commit")
     messages = _topic(spark, tables_dir, TOPICS)
     msg.batch_word_counts(messages, TOPIC_SECONDS, by_topic=True).write.parquet(f"{root}/results")
-    rows = msg.progress_rows(msg.batch_offset_ranges(messages, TOPIC_SECONDS), MAIN_GROUP)
+    msg.batch_offset_ranges(messages, TOPIC_SECONDS).write.parquet(f"{root}/ranges")
+    rows = msg.progress_rows(spark.read.parquet(f"{root}/ranges"), MAIN_GROUP)
     rows.withColumn("committed_at", F.current_timestamp()).write.mode("append").parquet(f"{root}/{PROGRESS}")
     return spark.read.parquet(f"{root}/{PROGRESS}").drop("committed_at")
 
