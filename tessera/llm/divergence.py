@@ -7,8 +7,8 @@ any one source, so each pair merges two sorted lists of the terms that do occur;
 that only one of them has, or neither, are priced from the share of an absent term.
 
 Terms are known by a 64-bit hash until the result names them. The hashes are cut into
-ranges, and a task compares two sources within one range, so neither a large vocabulary
-nor a large source is ever held as a whole.
+ranges, and a task compares some sources with some others within one range, so neither a
+large vocabulary nor a large source is ever held as a whole.
 """
 
 from __future__ import annotations
@@ -31,6 +31,8 @@ RANGE_BYTES = 64 << 20
 HELD_ENTRIES = 1 << 20
 FILTER_BITS = 1 << 24
 GALLOP = 256
+# About so many sources of a language are compared with as many others in one task.
+BLOCK_SOURCES = 64
 
 # Terms are runs of ASCII letters and all characters beyond ASCII; other bytes separate.
 _TERM_BYTES = np.full(256, 32, dtype=np.uint8)
@@ -201,18 +203,25 @@ def divergence(
     return sum(int(g.sum()) for g in gaps)
 
 
-def _compare_sources(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        values = []
-        for row in range(batch.num_rows):
-            get = lambda name: batch.column(name)[row]
-            sides, absent = [], []
-            for side in "ab":
-                known = get(f"words_{side}").as_py(), get("lang_terms").as_py()
-                sides.append((get(f"terms_{side}").values.to_numpy(), shares(get(f"counts_{side}").values.to_numpy(), *known)))
-                absent.append(shares(np.zeros(1), *known))
-            values.append(divergence(*sides, tuple(absent), get("part_terms").as_py()))
-        yield batch.select(["lang", "source_a", "source_b"]).append_column("value", pa.array(values, pa.int64()))
+def _compare_sources(table: pa.Table) -> pa.Table:
+    """The divergence, within one range of terms, of all sources of one block from those of another.
+
+    Both blocks may be the same one. Each source's terms are priced once for all its pairs.
+    """
+    blocks = list(zip(table["block"].to_pylist(), table["other"].to_pylist()))
+    names, part_terms = table["source"].to_pylist(), table["part_terms"][0].as_py()
+    lists, absent = [], []
+    for row in range(table.num_rows):
+        known = table["words"][row].as_py(), table["lang_terms"][row].as_py()
+        lists.append((table["terms"][row].values.to_numpy(), shares(table["counts"][row].values.to_numpy(), *known)))
+        absent.append(shares(np.zeros(1), *known))
+    pairs = [(a, b) for a in range(len(names)) for b in range(a) if blocks[a] == blocks[b][::-1]]
+    return pa.table({
+        "lang": pa.array([table["lang"][0].as_py()] * len(pairs), pa.string()),
+        "source_a": pa.array([names[a] for a, _ in pairs], pa.string()),
+        "source_b": pa.array([names[b] for _, b in pairs], pa.string()),
+        "value": pa.array([divergence(lists[a], lists[b], (absent[a], absent[b]), part_terms) for a, b in pairs], pa.int64()),
+    })
 
 
 def _typical_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -298,9 +307,12 @@ def audit_sources(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     parts = every.select("lang", "part", F.size("all_terms").alias("part_terms")).join(known, "lang")
     none = F.array().cast("array<long>")
     full = parts.join(own, ["lang", "source", "part"], "left").withColumns({c: F.coalesce(c, none) for c in ("terms", "counts")})
-    side = lambda s: full.withColumnsRenamed({c: f"{c}_{s}" for c in ("source", "words", "terms", "counts")})
-    met = side("a").join(side("b").drop("part_terms", "lang_terms", "lang_words"), ["lang", "part"])
-    priced = met.filter("source_a < source_b").mapInArrow(
+    # Every two blocks of a language's sources meet once in each range. A join of the lists with
+    # themselves would read both sources' terms again for each pair.
+    blocks = checked_broadcast(groups.groupBy("lang").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SOURCES).alias("blocks")))
+    dealt = full.join(blocks, "lang").withColumn("block", F.pmod(F.xxhash64("source"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    priced = dealt.groupBy("lang", "part", F.least("block", "other"), F.greatest("block", "other")).applyInArrow(
         _compare_sources, "lang string, source_a string, source_b string, value long"
     )
     both_ways = F.array(*[F.struct(F.col(a).alias("source"), F.col(b).alias("item"))

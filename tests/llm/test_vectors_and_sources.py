@@ -197,6 +197,42 @@ def test_source_divergence(spark, scratch_dir, monkeypatch):
     assert divergence.source_divergence(spark, save(table.limit(0), f"{scratch_dir}/none", "documents")).collect() == []
 
 
+def test_source_divergence_in_blocks_of_sources(spark, monkeypatch):
+    monkeypatch.setattr(divergence, "BLOCK_SOURCES", 2)
+    found = divergence.audit_sources(spark.createDataFrame(made_up_documents(), DOCS))
+    assert sorted(map(tuple, found.collect())) == sorted(expected_audit(made_up_documents()))
+
+
+def test_source_divergence_does_not_multiply_tasks_where_ranges_differ_in_size(spark):
+    """Spark cuts large partitions of a join; with both sides cut, every piece of one meets every piece of the other."""
+    rows = [(i, " ".join(f"{'abcdefghij'[i % 7]}{chr(0x4E00 + t)}" for t in range(200)), "en", f"s{i % 12}", "p", 1, 2) for i in range(240)]
+    settings = {
+        "spark.sql.shuffle.partitions": "40",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1",
+        "spark.sql.files.maxPartitionBytes": "8k",
+        "spark.sql.files.openCostInBytes": "8k",
+    }
+    before = {key: spark.conf.get(key, None) for key in settings}
+    context = spark.sparkContext
+    context.setJobGroup("source-tasks", "")
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        found = divergence.audit_sources(spark.createDataFrame(rows, DOCS)).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert sorted(map(tuple, found)) == sorted(expected_audit(rows))
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("source-tasks") for s in tracker.getJobInfo(j).stageIds]
+    assert max(stage.numTasks for stage in stages if stage) <= 150, sorted(stage.numTasks for stage in stages if stage)[-5:]
+
+
 def test_gallop_and_shares():
     dice = np.random.default_rng(2)
     terms = np.unique(dice.integers(0, 10**6, 50_000))
