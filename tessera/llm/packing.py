@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,6 +24,7 @@ from pyspark.sql import functions as F
 from tessera.llm.tables import written
 from tessera.llm.vocabulary import tokenizer_json
 from tessera.llm.wordhash import TextSlice, WordMemory, text_slices
+from tessera.llm.worker_memory import kept
 from tessera.sources.files import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -130,12 +130,6 @@ class DocumentTokenizer:
             yield ids[a:b]
 
 
-@lru_cache(maxsize=1)
-def _kept_tokenizer(spec: str) -> DocumentTokenizer:
-    """The tokenizer with the words it remembers, which a Python worker keeps from task to task."""
-    return DocumentTokenizer(spec)
-
-
 def token_pieces(docs: DataFrame, spec: str, text_col: str = "text", id_col: str = "doc_id", keep_ids: bool = False) -> DataFrame:
     """Every document's tokens and an end token, cut into pieces of at most one sequence.
 
@@ -149,7 +143,8 @@ def token_pieces(docs: DataFrame, spec: str, text_col: str = "text", id_col: str
     names = ["_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * keep_ids
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _kept_tokenizer(shared.value)
+        # The words it remembers serve all tasks of the stage.
+        tokenizer = kept(shared.value, lambda: DocumentTokenizer(shared.value))
         end = np.array([END_OF_DOCUMENT], dtype=np.uint32)
         for batch in batches:
             row = 0

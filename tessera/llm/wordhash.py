@@ -15,6 +15,8 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 
+from tessera.llm.worker_memory import enter_stage
+
 SLICE_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
@@ -170,6 +172,7 @@ class WordMemory:
 
 def text_slices(texts: pa.Array, lower: bool = False, recode: np.ndarray | None = None) -> Iterator[TextSlice]:
     """Slices that cover every text in order; a null counts as an empty text."""
+    enter_stage()
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     texts = texts.cast(pa.large_string()).fill_null("")

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gc
 import itertools
 import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tessera.llm import (
     exact_dedup, language_id, line_dedup, mixing, near_duplicates, packing, quality, secrets, sharding, tables, url_filters,
 )
 from tessera.llm.vocabulary import ranked_words, tokenizer_json
+from tessera.llm.wordhash import text_slices
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, rank int"
@@ -308,3 +311,19 @@ def test_all_pieces_and_only_letters_count():
     lattice = next(language_id.build_lattices(["internationalization"[: pieces.longest - 1]], pieces))
     assert len(lattice.fits) == pieces.longest
     assert not language_id._LETTERS.findall("½ ² Ⅷ 12 _ ,") and language_id._LETTERS.findall("a1é") == ["a", "é"]
+
+
+def test_workers_drop_the_tokenizer_when_they_read_texts_for_another_stage(spark):
+    texts = spark.createDataFrame([(i, f"some words {i}") for i in range(40)], "doc_id long, text string").repartition(4)
+    assert packing.pack_documents(texts).count() == 40
+
+    def tokenizers(batches):
+        for batch in batches:
+            read = sum(len(texts) for texts in text_slices(batch.column(1)))
+            gc.collect()
+            held = sum(type(o).__name__ == "DocumentTokenizer" for o in gc.get_objects())
+            yield pa.RecordBatch.from_pydict({"read": [read], "held": [held]})
+
+    found = texts.mapInArrow(tokenizers, "read long, held long").collect()
+    assert sum(row.read for row in found) == 40
+    assert [row.held for row in found] == [0] * len(found)
