@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,6 +31,8 @@ from tessera.sources.files import read_table
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 GROUP_PIECES = 8192
+# Texts without spaces have words of any length, so their ids are bounded as well as their number.
+REMEMBERED_IDS = 1 << 23
 SEED = 20
 
 
@@ -80,8 +83,9 @@ class DocumentTokenizer:
         split = json.loads(spec)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
         self.split = regex.compile(split)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.memory = WordMemory(self._tokenize, width=2, dtype=np.int64)
-        self.pieces: dict[str, list[int]] = {}
+        self.memory = WordMemory(self._tokenize, width=2, dtype=np.uint32)
+        # Ids are kept as the bytes of 32-bit numbers, a fraction of the size of lists.
+        self.pieces: dict[str, bytes] = {}
         self.ids = np.zeros(0, dtype=np.uint32)
         self.used = 0
 
@@ -91,16 +95,16 @@ class DocumentTokenizer:
         parts = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(word))
         return [part for part, _ in parts]
 
-    def _word_ids(self, word: str) -> list[int]:
+    def _word_ids(self, word: str) -> bytes:
         if "<|" in word and any(token in word for token in self.special):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
-        out: list[int] = []
+            return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        out = []
         for part in self._parts(word):
             ids = self.pieces.get(part)
             if ids is None:
-                ids = self.pieces[part] = [t.id for t in self.tokenizer.model.tokenize(part)]
-            out += ids
-        return out
+                ids = self.pieces[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(part)]).tobytes()
+            out.append(ids)
+        return b"".join(out)
 
     def _tokenize(self, words: list[str]) -> np.ndarray:
         """Appends the words' ids to ``ids``; returns where each word's begin and their number."""
@@ -109,10 +113,12 @@ class DocumentTokenizer:
         if len(self.pieces) > self.memory.most // 4:
             self.pieces.clear()
         found = [self._word_ids(word) for word in words]
-        sizes = np.array([len(ids) for ids in found], dtype=np.int64)
-        flat = np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(sizes.sum()))
+        flat = np.frombuffer(b"".join(found), dtype=np.uint32)
+        sizes = np.array([len(ids) for ids in found], dtype=np.int64) // flat.itemsize
         if self.used + len(flat) > len(self.ids):
-            self.ids = np.concatenate([self.ids[: self.used], np.zeros(self.used + len(flat), dtype=np.uint32)])
+            grown = np.zeros(2 * self.used + len(flat), dtype=np.uint32)
+            grown[: self.used] = self.ids[: self.used]
+            self.ids = grown
         self.ids[self.used : self.used + len(flat)] = flat
         starts = self.used + np.cumsum(sizes) - sizes
         self.used += len(flat)
@@ -120,7 +126,11 @@ class DocumentTokenizer:
 
     def encode(self, texts: TextSlice) -> Iterator[np.ndarray]:
         """The ids of each text of the slice."""
-        places = self.memory.recall(texts)
+        if self.used > REMEMBERED_IDS:
+            self.memory.forget()
+            self.pieces.clear()
+            self.ids, self.used = self.ids[:0].copy(), 0
+        places = self.memory.recall(texts).astype(np.int64)
         starts, sizes = places[:, 0], places[:, 1]
         ends = np.cumsum(sizes)
         total = int(ends[-1]) if len(ends) else 0

@@ -140,10 +140,14 @@ class WordMemory:
         self.hashes, self.rows = np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
         self.values = np.zeros((0, width), dtype=dtype)
 
+    def forget(self) -> None:
+        """Makes room for other words."""
+        self.hashes, self.rows = self.hashes[:0].copy(), self.rows[:0].copy()
+
     def places_of(self, texts: TextSlice) -> np.ndarray:
         """The row of ``values`` for each word of the slice."""
         if len(self.hashes) > self.most:
-            self.hashes, self.rows = self.hashes[:0].copy(), self.rows[:0].copy()
+            self.forget()
         hashes, first, inverse = np.unique(
             texts.span_hashes(texts.starts, texts.ends), return_index=True, return_inverse=True
         )

@@ -17,17 +17,21 @@ T = TypeVar("T")
 
 _kept: dict[Hashable, object] = {}
 _stage: int | None = None
+_task: int | None = None
 
 
 def enter_stage() -> None:
-    """Drops what this worker kept for another stage, and returns the memory freed by Arrow."""
-    global _stage
+    """Drops what this worker kept for another stage; each new task returns the memory that others freed."""
+    global _stage, _task
     context = TaskContext.get()
-    stage = context.stageId() if context else None
+    stage, task = (context.stageId(), context.taskAttemptId()) if context else (None, None)
     if stage != _stage:
         _kept.clear()
-        pa.default_memory_pool().release_unused()
         _stage = stage
+    if task != _task:
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()  # that of numpy and Python too
+        _task = task
 
 
 def kept(key: Hashable, make: Callable[[], T]) -> T:

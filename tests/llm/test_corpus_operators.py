@@ -6,6 +6,7 @@ import gc
 import itertools
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -159,6 +160,42 @@ def test_packing_round_trip(docs):
         assert [o for o, _ in sorted(spans)] == [0, *ends[:-1]] and ends[-1] <= packing.SEQUENCE_TOKENS
 
 
+def held_after(tokenizer, texts):
+    """The bytes that a tokenizer holds on to after reading ``texts``."""
+    gc.collect()
+    tracemalloc.start()
+    try:
+        for text in texts:
+            for part in text_slices(pa.array([text])):
+                for _ in tokenizer.encode(part):
+                    pass
+        part = None
+        gc.collect()
+        return tracemalloc.get_traced_memory()[0]
+    finally:
+        tracemalloc.stop()
+
+
+def test_remembered_words_take_little_memory():
+    tokenizer = packing.DocumentTokenizer(tokenizer_json())
+    held_after(tokenizer, ["first"])  # tables that do not grow with the words
+    dice = random.Random(3)
+    words = ["".join(dice.choices("abcdefghijklmnop", k=9)) for _ in range(60_000)]
+    assert held_after(tokenizer, [" ".join(words)]) < 260 * len(words)
+
+
+def test_long_words_do_not_pile_up(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_IDS", 50_000)
+    tokenizer = packing.DocumentTokenizer(tokenizer_json())
+    dice = random.Random(4)
+    texts = ["".join(dice.choices("abcdefghijklmnop", k=20_000)) for _ in range(40)]  # no spaces
+    held_after(tokenizer, texts[:10])
+    assert held_after(tokenizer, texts[10:]) < 1_000_000
+    [part] = text_slices(pa.array([texts[0], None, texts[0] + " b"]))
+    ids = [found.tolist() for found in tokenizer.encode(part)]
+    assert ids == [tokenizer.tokenizer.encode(t, add_special_tokens=False).ids for t in [texts[0], "", texts[0] + " b"]]
+
+
 def test_first_fit_matches_plain_search():
     sizes = np.random.default_rng(5).integers(1, 100, 200)
     bins, offsets = packing.first_fit_decreasing(sizes, 100)
